@@ -150,3 +150,71 @@ def route_counts(parsed: DataFrame, routes=ROUTES) -> DataFrame:
     wide = parsed.agg(*aggs)
     pairs = ", ".join(f"'{r.target}', a_{r.target}, r_{r.target}" for r in routes)
     return wide.selectExpr(f"stack({len(routes)}, {pairs}) AS (target, accepted, rejected)")
+
+
+# Reference SQL (DuckDB dialect) over a ``landing_lines`` view, built from the route table
+# above so both sides read the same headers and types; tests compare the plans with it.
+_DUCK_TYPES = {"string": "VARCHAR", "int": "INTEGER", "double": "DOUBLE", "time": "TIMESTAMP"}
+_DUCK_PATTERNS = {"int": "-?[0-9]+", "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)",
+                  "time": r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"}
+
+
+def _duck_ok(i: int, kind: str) -> str:
+    if kind == "string":
+        return "TRUE"
+    v = f"v[{i + 1}]"
+    return (f"({v} IS NULL OR (regexp_full_match({v}, '{_DUCK_PATTERNS[kind]}') "
+            f"AND TRY_CAST({v} AS {_DUCK_TYPES[kind]}) IS NOT NULL))")
+
+
+def _duck_parsed(routes=ROUTES) -> str:
+    names = ", ".join(f"'{r.file_name}'" for r in routes)
+    header = " ".join(f"WHEN '{r.file_name}' THEN '{r.header}'" for r in routes)
+    target = " ".join(f"WHEN '{r.file_name}' THEN '{r.target}'" for r in routes)
+    ok = " ".join(
+        f"WHEN '{r.file_name}' THEN len(v) = {len(r.fields)} AND "
+        + " AND ".join(_duck_ok(i, k) for i, (_, k) in enumerate(r.fields))
+        for r in routes)
+    return rf"""
+WITH l AS (
+  SELECT *, regexp_replace(body, '\r$', '') AS line FROM landing_lines WHERE file_name IN ({names})
+),
+s AS (
+  SELECT *, CASE file_name {target} END AS target,
+         list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*(?:"|$)|[^,"])*)', 1),
+           lambda f: nullif(replace(regexp_replace(f, '"((?:[^"]|"")*)(?:"|$)', '\1', 'g'),
+                                    '""', '"'), '')) AS v
+  FROM l
+),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(line, '\s*') OR line = (CASE file_name {header} END)
+                 THEN 'skip'
+                 WHEN (CASE file_name {ok} END) THEN 'accept' ELSE 'reject' END AS status
+  FROM s
+)"""
+
+
+def _duck_route(target: str) -> str:
+    r = ROUTES_BY_TARGET[target]
+    cols = ", ".join(
+        (f"TRY_CAST(v[{i + 1}] AS {_DUCK_TYPES[k]})" if k != "string" else f"v[{i + 1}]")
+        + f" AS {name}" for i, (name, k) in enumerate(r.fields) if name)
+    return (_duck_parsed() + f"\nSELECT {cols} FROM parsed "
+            f"WHERE target = '{target}' AND status = 'accept'")
+
+
+INGEST_RESTAURANT_LINES_SQL = _duck_route("business")
+INGEST_REVIEW_LINES_SQL = _duck_route("reviews")
+INGEST_USER_LINES_SQL = _duck_route("users")
+INGEST_CATEGORY_LINES_SQL = _duck_route("categories")
+INGEST_ANNOTATION_LINES_SQL = _duck_route("annotations")
+INGEST_REJECTS_SQL = _duck_parsed() + """
+SELECT file_path, file_name, "offset", body FROM parsed WHERE status = 'reject'"""
+INGEST_FOLDER_SQL = _duck_parsed() + """,
+t(target) AS (VALUES ('business'), ('reviews'), ('users'), ('categories'), ('annotations'))
+SELECT t.target, count(*) FILTER (WHERE p.status = 'accept') AS accepted,
+       count(*) FILTER (WHERE p.status = 'reject') AS rejected
+FROM t LEFT JOIN parsed p ON p.target = t.target GROUP BY t.target"""
+INGESTED_USER_KEY_VIOLATIONS_SQL = "WITH u AS (" + INGEST_USER_LINES_SQL + """)
+SELECT user_id, count(*) AS copies FROM u GROUP BY user_id
+HAVING count(*) > 1 OR user_id IS NULL"""
