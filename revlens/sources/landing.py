@@ -218,3 +218,6 @@ FROM t LEFT JOIN parsed p ON p.target = t.target GROUP BY t.target"""
 INGESTED_USER_KEY_VIOLATIONS_SQL = "WITH u AS (" + INGEST_USER_LINES_SQL + """)
 SELECT user_id, count(*) AS copies FROM u GROUP BY user_id
 HAVING count(*) > 1 OR user_id IS NULL"""
+LOADED_FILES_SQL = _duck_parsed() + """
+SELECT file_path, file_name, count(*) FILTER (WHERE status = 'accept') AS loaded
+FROM parsed GROUP BY file_path, file_name"""
