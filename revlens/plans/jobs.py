@@ -524,3 +524,38 @@ def load_relational_job(spark: SparkSession, root: str, url: str | None = None,
     back = read_jdbc(spark, url, table)
     return back.select(*[back[c.upper()].alias(c) if c.upper() in back.columns else back[c]
                          for c in BUSINESS_COLUMNS])
+
+
+# Learned tagger ------------------------------------------------------------------------------
+
+def _fit_tagger(spark: SparkSession, root: str):
+    from revlens.operators import model_tagger
+    from revlens.session import new_run_folder
+    ex = Exports(spark, root)
+    model = model_tagger.train(ex.tagged_sentences, ex.word_vectors)
+    model.write().save(f"{new_run_folder(spark, 'aspect-tagger')}/model")
+    return ex, model
+
+
+def train_aspect_tagger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the train split (model kept in the run folder); tag every test token."""
+    from pyspark.sql import functions as F
+
+    from revlens.operators import model_tagger
+    ex, model = _fit_tagger(spark, root)
+    test = model_tagger.labelled_tokens(ex.tagged_sentences.where(F.col("split") == "test"))
+    pred = model_tagger.predict(model, test.drop("label"), ex.word_vectors, ["sentence_id"])
+    return pred.select("sentence_id", "token_index", "tag")
+
+
+def tag_reviews_with_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Annotate all review texts with the learned tagger: (business_id, annotation, sentiment)."""
+    from revlens.operators import model_tagger, tagger
+    from revlens.plans import annotate
+    ex, model = _fit_tagger(spark, root)
+    toks = annotate.text_stages(ex.reviews).tokens
+    tagged = model_tagger.predict(model, toks.select("review_id", "sentence_index", "token_index",
+                                                     "token"), ex.word_vectors,
+                                  ["review_id", "sentence_index"])
+    chunks = tagger.chunks_from_tags(tagged, toks)
+    return chunks.selectExpr("business_id", "chunk AS annotation", "sentiment")
