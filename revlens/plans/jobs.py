@@ -8,10 +8,27 @@ questions were first asked with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from revlens.plans import activity, business, prepare
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlens.operators import integrity, model_tagger, tagger, text
+from revlens.operators.cleaning import union_all
+from revlens.plans import activity, annotate, business, prepare, sentiment, warehouse_jobs
+from revlens.schemas import (
+    ANNOTATIONS,
+    BUSINESS_COLUMNS,
+    DECIMAL_LIMITS,
+    PREPARED_BUSINESS,
+    WAREHOUSE_REVIEWS,
+    WIDTH_LIMITS,
+)
+from revlens.session import new_run_folder
+from revlens.sources import landing
 from revlens.sources.exports import Exports
+from revlens.sources.files import read_csv_by_key, read_json_lines, write_csv_by_key, write_json
+from revlens.sources.warehouse import read_jdbc, write_jdbc
 
 
 def _restaurants(ex: Exports) -> DataFrame:
@@ -203,44 +220,34 @@ def fill_missing_review_stars_job(spark: SparkSession, root: str) -> DataFrame:
 # Text annotation --------------------------------------------------------------------------
 
 def review_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import text
     return text.documents(Exports(spark, root).reviews)
 
 
 def review_sentences_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import annotate
     return annotate.text_stages(Exports(spark, root).reviews).sentences.drop("business_id")
 
 
 def review_tokens_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import annotate
     return annotate.text_stages(Exports(spark, root).reviews).tokens.drop("business_id", "piece")
 
 
 def token_vectors_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import text
-    from revlens.plans import annotate
     ex = Exports(spark, root)
     return text.token_vectors(annotate.text_stages(ex.reviews).tokens, ex.word_vectors)
 
 
 def tag_aspects_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import annotate
     ex = Exports(spark, root)
     return annotate.tag_aspects(ex.reviews, ex.lexicon)
 
 
 def aspect_chunks_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import annotate
     ex = Exports(spark, root)
     return annotate.aspect_chunks(ex.reviews, ex.lexicon)
 
 
 def annotate_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     """Annotate every review once and write the annotations table; returns what was written."""
-    from revlens.plans import annotate
-    from revlens.schemas import ANNOTATIONS
-    from revlens.session import new_run_folder
     ex = Exports(spark, root)
     out = new_run_folder(spark, "annotations")
     annotate.annotate(ex.reviews, ex.lexicon).write.mode("append").parquet(out)
@@ -251,10 +258,6 @@ def annotate_ranked_businesses_job(spark: SparkSession, root: str, start: int =
                                    stop: int = 5) -> DataFrame:
     """Annotate only the businesses at ranks [start, stop) by review count; one CSV output
     folder per chosen business."""
-    from revlens.plans import annotate
-    from revlens.schemas import ANNOTATIONS
-    from revlens.session import new_run_folder
-    from revlens.sources.files import read_csv_by_key, write_csv_by_key
     ex = Exports(spark, root)
     chosen = activity.mid_ranked_businesses(_reviews(ex), start, stop)
     out = new_run_folder(spark, "ranked-annotations")
@@ -264,10 +267,6 @@ def annotate_ranked_businesses_job(spark: SparkSession, root: str, start: int =
 
 
 def export_annotations_by_business_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import annotate
-    from revlens.schemas import ANNOTATIONS
-    from revlens.session import new_run_folder
-    from revlens.sources.files import read_csv_by_key, write_csv_by_key
     ex = Exports(spark, root)
     out = new_run_folder(spark, "annotations-by-business")
     write_csv_by_key(annotate.annotate(ex.reviews, ex.lexicon), out, "business_id")
@@ -277,7 +276,6 @@ def export_annotations_by_business_job(spark: SparkSession, root: str) -> DataFr
 # Landing folder ingest ----------------------------------------------------------------------
 
 def _route(spark: SparkSession, root: str, target: str) -> DataFrame:
-    from revlens.sources import landing
     return landing.route_rows(landing.parse_lines(Exports(spark, root).landing), target)
 
 
@@ -302,19 +300,15 @@ def ingest_annotation_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.sources import landing
     return landing.rejects(landing.parse_lines(Exports(spark, root).landing))
 
 
 def ingest_folder_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import warehouse_jobs
-    from revlens.session import new_run_folder
     return warehouse_jobs.ingest_folder(Exports(spark, root).landing,
                                         new_run_folder(spark, "landing-ingest"))
 
 
 def ingested_user_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
     return integrity.primary_key_violations(_route(spark, root, "users"), ["user_id"])
 
 
@@ -325,34 +319,28 @@ def _annotations_and_restaurants(spark: SparkSession, root: str):
 
 
 def sentiment_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import sentiment
     return sentiment.sentiment_counts(*_annotations_and_restaurants(spark, root))
 
 
 def atmosphere_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import sentiment
     return sentiment.atmosphere_sentiment(*_annotations_and_restaurants(spark, root))
 
 
 def service_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import sentiment
     return sentiment.service_sentiment(*_annotations_and_restaurants(spark, root))
 
 
 def sentiment_shares_job(spark: SparkSession, root: str, aspect: str | None = None) -> DataFrame:
-    from revlens.plans import sentiment
     return sentiment.sentiment_shares(*_annotations_and_restaurants(spark, root), aspect)
 
 
 # Integrity and modelling ----------------------------------------------------------------------
 
 def review_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
     return integrity.primary_key_violations(Exports(spark, root).reviews, ["review_id"])
 
 
 def review_business_orphans_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
     ex = Exports(spark, root)
     bad = integrity.foreign_key_violations(ex.reviews.select("review_id", "business_id"),
                                            ex.business, ["business_id"])
@@ -360,7 +348,6 @@ def review_business_orphans_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_user_orphans_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
     ex = Exports(spark, root)
     bad = integrity.foreign_key_violations(ex.reviews.select("review_id", "user_id"),
                                            ex.users, ["user_id"])
@@ -368,7 +355,6 @@ def review_user_orphans_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_surrogate_ids_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
     cats = prepare.restaurant_categories(Exports(spark, root).business, with_position=True)
     return (integrity.add_surrogate_key(cats, ["business_id", "position"])
             .select("id", "business_id", "category"))
@@ -384,21 +370,15 @@ _MEASURED = {"business": ["business_id", "name", "address", "city", "state", "po
 
 
 def column_widths_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
-    from revlens.operators.cleaning import union_all
     t = _measured(spark, root)
     return union_all([integrity.max_string_widths(t[n], cols, n) for n, cols in _MEASURED.items()])
 
 
 def sized_schema_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
     return integrity.sized_types(column_widths_job(spark, root))
 
 
 def domain_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.operators import integrity
-    from revlens.operators.cleaning import union_all
-    from revlens.schemas import DECIMAL_LIMITS, WIDTH_LIMITS
     t = _measured(spark, root)
     widths = dict(WIDTH_LIMITS)
     widths["categories"] = {"business_id": 22, **WIDTH_LIMITS["categories"]}
@@ -411,9 +391,6 @@ def domain_violations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_dataset_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean the three exports into four JSON-lines tables; returns the restaurants written."""
-    from revlens.schemas import PREPARED_BUSINESS
-    from revlens.session import new_run_folder
-    from revlens.sources.files import read_json_lines, write_json
     ex = Exports(spark, root)
     out = new_run_folder(spark, "prepared")
     rest = _restaurants(ex)
@@ -425,7 +402,6 @@ def prepare_dataset_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _regional(spark: SparkSession, root: str, state: str = "MA"):
-    from revlens.plans import warehouse_jobs
     ex = Exports(spark, root)
     return warehouse_jobs.regional_subset(_restaurants(ex), _categories(ex), _reviews(ex),
                                           _users(ex), state)
@@ -433,8 +409,6 @@ def _regional(spark: SparkSession, root: str, state: str = "MA"):
 
 def regional_subset_job(spark: SparkSession, root: str, state: str = "MA") -> DataFrame:
     """Write one state's four tables; returns the businesses written."""
-    from revlens.plans import warehouse_jobs
-    from revlens.session import new_run_folder
     written = warehouse_jobs.write_tables(_regional(spark, root, state),
                                           new_run_folder(spark, f"regional-{state}"))
     return written["business"]
@@ -453,20 +427,15 @@ def regional_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def etl_typed_business_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import warehouse_jobs
     return warehouse_jobs.etl_typed_business(Exports(spark, root).business)
 
 
 def etl_typed_users_job(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.plans import warehouse_jobs
     return warehouse_jobs.etl_typed_users(Exports(spark, root).users)
 
 
 def catalog_etl_job(spark: SparkSession, root: str) -> DataFrame:
     """Cast and write the five flows; returns the typed reviews as written."""
-    from revlens.plans import warehouse_jobs
-    from revlens.schemas import WAREHOUSE_REVIEWS
-    from revlens.session import new_run_folder
     ex = Exports(spark, root)
     out = new_run_folder(spark, "catalog-etl")
     flows = {"business": ex.business, "users": ex.users, "reviews": ex.reviews,
@@ -477,18 +446,12 @@ def catalog_etl_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_reviews_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
-    import uuid
-    from revlens.plans import warehouse_jobs
-    from revlens.session import new_run_folder
     reviews = warehouse_jobs.etl_typed_reviews(Exports(spark, root).reviews)
     table = f"reviews_by_year_{uuid.uuid4().hex[:10]}"
     return warehouse_jobs.append_partitioned(reviews, table, new_run_folder(spark, table))
 
 
 def load_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
-    import uuid
-    from revlens.plans import warehouse_jobs
-    from revlens.session import new_run_folder
     ex = Exports(spark, root)
     tables = {"business": _restaurants(ex),
               "categories": prepare.restaurant_categories(ex.business, with_position=True),
@@ -498,9 +461,6 @@ def load_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulk_copy_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    import uuid
-    from revlens.plans import warehouse_jobs
-    from revlens.session import new_run_folder
     db = f"bulk_{uuid.uuid4().hex[:10]}"
     folder = new_run_folder(spark, db)
     return warehouse_jobs.bulk_copy(_restaurants(Exports(spark, root)), f"{folder}/csv", db,
@@ -514,13 +474,10 @@ def load_relational_job(spark: SparkSession, root: str, url: str | None = None,
     Without a URL an in-memory embedded Derby database is used, which lives in this JVM only
     (fine for a local session; on a cluster pass the URL of a real database).
     """
-    import uuid
-    from revlens.sources.warehouse import read_jdbc, write_jdbc
     table = f"RESTAURANTS_{uuid.uuid4().hex[:8].upper()}"
     url = url or f"jdbc:derby:memory:revlens_{uuid.uuid4().hex[:8]};create=true"
     write_jdbc(_restaurants(Exports(spark, root)), url, table, batch_size=batch_size,
                mode="errorifexists")
-    from revlens.schemas import BUSINESS_COLUMNS
     back = read_jdbc(spark, url, table)
     return back.select(*[back[c.upper()].alias(c) if c.upper() in back.columns else back[c]
                          for c in BUSINESS_COLUMNS])
@@ -529,8 +486,6 @@ def load_relational_job(spark: SparkSession, root: str, url: str | None = None,
 # Learned tagger ------------------------------------------------------------------------------
 
 def _fit_tagger(spark: SparkSession, root: str):
-    from revlens.operators import model_tagger
-    from revlens.session import new_run_folder
     ex = Exports(spark, root)
     model = model_tagger.train(ex.tagged_sentences, ex.word_vectors)
     model.write().save(f"{new_run_folder(spark, 'aspect-tagger')}/model")
@@ -539,9 +494,7 @@ def _fit_tagger(spark: SparkSession, root: str):
 
 def train_aspect_tagger_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit on the train split (model kept in the run folder); tag every test token."""
-    from pyspark.sql import functions as F
 
-    from revlens.operators import model_tagger
     ex, model = _fit_tagger(spark, root)
     test = model_tagger.labelled_tokens(ex.tagged_sentences.where(F.col("split") == "test"))
     pred = model_tagger.predict(model, test.drop("label"), ex.word_vectors, ["sentence_id"])
@@ -550,8 +503,6 @@ def train_aspect_tagger_job(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_reviews_with_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Annotate all review texts with the learned tagger: (business_id, annotation, sentiment)."""
-    from revlens.operators import model_tagger, tagger
-    from revlens.plans import annotate
     ex, model = _fit_tagger(spark, root)
     toks = annotate.text_stages(ex.reviews).tokens
     tagged = model_tagger.predict(model, toks.select("review_id", "sentence_index", "token_index",
