@@ -315,3 +315,27 @@ FILL_MISSING_REVIEW_STARS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM raw_reviews)
 SELECT review_id, coalesce(stars, (SELECT avg(stars) FROM r)) AS stars, stars IS NULL AS filled
 FROM r"""
+
+
+def review_length_profile(raw_reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per star level of restaurant reviews: reviews with text, mean characters and words.
+
+    Shows whether long reviews rate differently. Works on the deduplicated reviews with
+    their text; word counts are runs of non-blank characters, counted JVM-side.
+    """
+    kept = raw_reviews.join(restaurants.select("business_id"), "business_id", "left_semi")
+    uniq = kept.dropDuplicates(["review_id"]).where(
+        F.col("text").isNotNull() & F.col("stars").isNotNull())
+    words = F.size(F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+    return uniq.groupBy(F.col("stars").cast("int").alias("stars")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.char_length("text").cast("double")).alias("mean_chars"),
+        F.avg(words.cast("double")).alias("mean_words"))
+
+
+REVIEW_LENGTH_PROFILE_SQL = _W + r""",
+t AS (SELECT DISTINCT review_id, stars, text FROM raw_reviews
+      WHERE business_id IN (SELECT business_id FROM restaurants))
+SELECT CAST(stars AS INTEGER) AS stars, count(*) AS reviews, avg(length(text)) AS mean_chars,
+       avg(len(regexp_extract_all(text, '\S+'))) AS mean_words
+FROM t WHERE text IS NOT NULL AND stars IS NOT NULL GROUP BY 1"""

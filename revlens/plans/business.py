@@ -267,3 +267,22 @@ CHAIN_SUMMARY_SQL = _W + """
 SELECT name, count(*) AS locations, CAST(sum(review_count) AS BIGINT) AS total_reviews,
        avg(stars) AS avg_stars
 FROM restaurants GROUP BY name ORDER BY total_reviews DESC, name LIMIT 10"""
+
+
+def chain_location_spread(restaurants: DataFrame, min_locations: int = 2) -> DataFrame:
+    """Names with several locations and how far their ratings spread across sites.
+
+    (name, locations, min_stars, max_stars, stars_stddev): a chain whose sites differ a lot
+    has uneven quality; one grouped aggregate with partial aggregation before the shuffle.
+    """
+    return (restaurants.groupBy("name").agg(
+        F.count(F.lit(1)).alias("locations"), F.min("stars").alias("min_stars"),
+        F.max("stars").alias("max_stars"),
+        F.stddev_pop(F.col("stars").cast("double")).alias("stars_stddev"))
+        .where(F.col("locations") >= min_locations))
+
+
+CHAIN_LOCATION_SPREAD_SQL = _W + """
+SELECT name, count(*) AS locations, min(stars) AS min_stars, max(stars) AS max_stars,
+       stddev_pop(stars) AS stars_stddev
+FROM restaurants GROUP BY name HAVING count(*) >= 2"""

@@ -510,3 +510,33 @@ def tag_reviews_with_model_job(spark: SparkSession, root: str) -> DataFrame:
                                   ["review_id", "sentence_index"])
     chunks = tagger.chunks_from_tags(tagged, toks)
     return chunks.selectExpr("business_id", "chunk AS annotation", "sentiment")
+
+
+# Further questions -----------------------------------------------------------------------------
+
+def chain_location_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    return business.chain_location_spread(_restaurants(Exports(spark, root)))
+
+
+def review_length_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return activity.review_length_profile(ex.reviews, _restaurants(ex))
+
+
+def aspect_trend_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positive share of each aspect's mentions per review month, for restaurants.
+
+    Annotations come from the lexicon tagger over the review text; mentions are keyed by
+    lower-cased aspect so 'Service' and 'service' trend together.
+    """
+    ex = Exports(spark, root)
+    rest_reviews = ex.reviews.join(_restaurants(ex).select("business_id"), "business_id",
+                                   "left_semi")
+    stages, tagged = annotate.tagged_matches(rest_reviews, ex.lexicon)
+    months = prepare.typed_reviews(prepare.dedup_reviews(rest_reviews)).select(
+        "review_id", F.year("review_ts").alias("year"), F.month("review_ts").alias("month"))
+    mentions = tagged.select("review_id", F.lower("text").alias("aspect"), "sentiment").join(
+        months.where(F.col("year").isNotNull()), "review_id")
+    return mentions.groupBy("year", "month", "aspect").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.avg((F.col("sentiment") == "POS").cast("double")).alias("positive_share"))

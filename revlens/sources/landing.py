@@ -107,10 +107,17 @@ def _route_case(routes, fn) -> Column:
 
 
 def parse_lines(lines: DataFrame, routes=ROUTES) -> DataFrame:
-    """Route and split landing lines; adds target, status and the decoded field values."""
+    """Route and split landing lines; adds target, status and the decoded field values.
+
+    The split and the status are each computed inside a one-row generator: filters on the
+    status (quarantine, accepted rows) cannot be pushed below a generator, so the regular
+    expressions run once per line instead of once per reference.
+    """
+    keep = ["file_path", "file_name", "offset", "body"]
     routed = lines.where(F.col("file_name").isin([r.file_name for r in routes]))
     line = F.regexp_replace("body", "\r$", "")
-    staged = routed.select("*", line.alias("_line"), split_csv_line(line).alias("values"))
+    split = routed.select(*keep, F.inline(F.array(F.struct(
+        line.alias("_line"), split_csv_line(line).alias("values")))))
 
     def accepted(r: Route) -> Column:
         ok = F.size("values") == len(r.fields)
@@ -123,9 +130,10 @@ def parse_lines(lines: DataFrame, routes=ROUTES) -> DataFrame:
     status = (F.when(blank | is_header, F.lit("skip"))
               .when(_route_case(routes, accepted), F.lit("accept"))
               .otherwise(F.lit("reject")))
-    return staged.select("file_path", "file_name", "offset", "body",
-                         _route_case(routes, lambda r: F.lit(r.target)).alias("target"),
-                         status.alias("status"), "values")
+    target = _route_case(routes, lambda r: F.lit(r.target))
+    return split.select(*keep, "values", F.inline(F.array(F.struct(
+        target.alias("target"), status.alias("status"))))).select(
+        *keep, "target", "status", "values")
 
 
 def route_rows(parsed: DataFrame, target: str) -> DataFrame:
