@@ -9,6 +9,8 @@ the same polarity is repaired to ``B-``. Training uses labelled sentences only.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -45,17 +47,64 @@ def labelled_tokens(sentences: DataFrame) -> DataFrame:
                            F.col("t.tokens").alias("token"), label.cast("double").alias("label"))
 
 
-def train(sentences: DataFrame, vectors: DataFrame, hidden: int = 64, max_iter: int = 300,
-          seed: int = 7) -> MultilayerPerceptronClassificationModel:
-    """Fit on the rows whose split is 'train' only."""
-    rows = labelled_tokens(sentences.where(F.col("split") == "train"))
-    feats = token_features(rows, vectors, ["sentence_id"])
-    width = len(feats.select("features").first()[0])
+@dataclass
+class AspectTagger:
+    """A fitted perceptron with the neighbourhood it reads."""
+
+    model: MultilayerPerceptronClassificationModel
+    before: int
+    after: int
+
+    def save(self, path: str) -> None:
+        self.model.write().overwrite().save(f"{path}/perceptron")
+
+
+def _fit(feats: DataFrame, width: int, hidden: int, max_iter: int, seed: int):
     mlp = MultilayerPerceptronClassifier(layers=[width, hidden, len(TAGS)], maxIter=max_iter,
                                          seed=seed, featuresCol="features", labelCol="label")
     return mlp.fit(feats)
 
 
+def _as_tags(out: DataFrame, keys: list[str]) -> DataFrame:
+    tag = F.element_at(F.array(*[F.lit(t) for t in TAGS]), F.col("prediction").cast("int") + 1)
+    return repair_iob(out.withColumn("tag", tag).select(*keys, "token_index", "tag"), keys)
+
+
+def train(sentences: DataFrame, vectors: DataFrame, hidden: int = 24, before: int = 1,
+          after: int = 3, iterations: tuple[int, ...] = (40, 70, 100), seed: int = 7,
+          holdout_buckets: int = 5, train_partitions: int = 8) -> AspectTagger:
+    """Fit on the rows whose split is 'train' only.
+
+    When several iteration counts are given, one fifth of the train sentences (by a hash of
+    the sentence id) is held out, each count is scored by chunk F1 on it, and the best count
+    is refitted on the whole train split: fewer L-BFGS iterations act as early stopping,
+    which matters when the labelled set is small.
+    """
+    rows = labelled_tokens(sentences.where(F.col("split") == "train"))
+    # A fixed layout of the (labelled, hence modest) training rows makes the fit independent
+    # of the session's partitioning: L-BFGS sums gradients partition by partition.
+    feats = (token_features(rows, vectors, ["sentence_id"], before, after)
+             .repartition(train_partitions, "sentence_id")
+             .sortWithinPartitions("sentence_id", "token_index").persist())
+    try:
+        width = DIM * (before + after + 1)
+        best = iterations[0]
+        if len(iterations) > 1:
+            held = F.abs(F.xxhash64("sentence_id")) % holdout_buckets == 0
+            fit_part, val_part = feats.where(~held), feats.where(held)
+            gold = val_part.select("sentence_id", "token_index", F.element_at(
+                F.array(*[F.lit(t) for t in TAGS]), F.col("label").cast("int") + 1).alias("tag"))
+            scores = []
+            for it in iterations:
+                m = _fit(fit_part, width, hidden, it, seed)
+                pred = _as_tags(m.transform(val_part), ["sentence_id"])
+                scores.append((evaluate(pred, gold).first()["chunk_f1"], -it))
+            best = -max(scores)[1]
+        return AspectTagger(_fit(feats, width, hidden, best, seed), before, after)
+    finally:
+        feats.unpersist()
+
+
 def repair_iob(tagged: DataFrame, sentence_keys: list[str]) -> DataFrame:
     """Turn an ``I-`` tag that does not follow the same polarity into ``B-``."""
     w = Window.partitionBy(*sentence_keys).orderBy("token_index")
@@ -66,11 +115,11 @@ def repair_iob(tagged: DataFrame, sentence_keys: list[str]) -> DataFrame:
     return tagged.withColumn("tag", fixed)
 
 
-def predict(model: MultilayerPerceptronClassificationModel, toks: DataFrame, vectors: DataFrame,
+def predict(tagger: AspectTagger, toks: DataFrame, vectors: DataFrame,
             sentence_keys: list[str]) -> DataFrame:
     """Tokens with a predicted IOB ``tag``."""
-    feats = token_features(toks, vectors, sentence_keys)
-    out = model.transform(feats)
+    feats = token_features(toks, vectors, sentence_keys, tagger.before, tagger.after)
+    out = tagger.model.transform(feats)
     tag = F.element_at(F.array(*[F.lit(t) for t in TAGS]), F.col("prediction").cast("int") + 1)
     return repair_iob(out.withColumn("tag", tag).drop("features", "rawPrediction", "probability",
                                                       "prediction"), sentence_keys)

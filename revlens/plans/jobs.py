@@ -488,7 +488,7 @@ def load_relational_job(spark: SparkSession, root: str, url: str | None = None,
 def _fit_tagger(spark: SparkSession, root: str):
     ex = Exports(spark, root)
     model = model_tagger.train(ex.tagged_sentences, ex.word_vectors)
-    model.write().save(f"{new_run_folder(spark, 'aspect-tagger')}/model")
+    model.save(new_run_folder(spark, "aspect-tagger"))
     return ex, model
 
 
