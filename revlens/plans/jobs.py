@@ -504,12 +504,7 @@ def train_aspect_tagger_job(spark: SparkSession, root: str) -> DataFrame:
 def tag_reviews_with_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Annotate all review texts with the learned tagger: (business_id, annotation, sentiment)."""
     ex, model = _fit_tagger(spark, root)
-    toks = annotate.text_stages(ex.reviews).tokens
-    tagged = model_tagger.predict(model, toks.select("review_id", "sentence_index", "token_index",
-                                                     "token"), ex.word_vectors,
-                                  ["review_id", "sentence_index"])
-    chunks = tagger.chunks_from_tags(tagged, toks)
-    return chunks.selectExpr("business_id", "chunk AS annotation", "sentiment")
+    return annotate.annotate_with_model(ex.reviews, model, ex.word_vectors)
 
 
 # Further questions -----------------------------------------------------------------------------

@@ -77,10 +77,13 @@ def restaurant_reviews(raw_reviews: DataFrame, restaurants_df: DataFrame) -> Dat
 
     The semi-join keeps a review at most once whatever the business side holds; adaptive
     execution broadcasts the restaurants when their measured size allows and splits skewed
-    partitions (one business may hold a large share of the reviews) otherwise.
+    partitions (one business may hold a large share of the reviews) otherwise. Rows sharing a
+    review id are exact copies, so a distinct over the typed (text-free) row is the same as
+    one row per id; grouping on the row itself runs as a hash aggregation, partial before its
+    shuffle, where keeping one copy per id would need a sort-based aggregate.
     """
     kept = raw_reviews.join(restaurants_df.select("business_id"), "business_id", "left_semi")
-    return typed_reviews(dedup_reviews(kept))
+    return typed_reviews(kept).distinct()
 
 
 def users(raw_users: DataFrame) -> DataFrame:
