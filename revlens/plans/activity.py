@@ -9,10 +9,10 @@ shuffle, which keeps hot businesses and prolific users from concentrating in one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.functions import date_part, floor_bucket, ratio, year_range
+from revlens.operators.ranking import rank_slice
 from revlens.plans.prepare import PREPARED_SQL as _W
 
 
@@ -179,17 +179,8 @@ def top_user_rating_mix(users: DataFrame, reviews: DataFrame, k: int = 10) -> Da
 
 
 def mid_ranked_businesses(reviews: DataFrame, start: int = 3, stop: int = 5) -> DataFrame:
-    """Businesses ranked by review count (ties by id), zero-based ranks ``start <= r < stop``.
-
-    A top-``stop`` sort (bounded by ``stop``) feeds the rank numbering, so no global window
-    gathers all businesses into one partition.
-    """
-    counts = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"))
-    top = counts.orderBy(F.desc("reviews"), F.asc("business_id")).limit(stop)
-    ranked = top.withColumn(
-        "rank", (F.row_number().over(
-            Window.orderBy(F.desc("reviews"), F.asc("business_id"))) - 1).cast("int"))
-    return ranked.where(F.col("rank") >= start).select("business_id", "reviews", "rank")
+    """Businesses ranked by review count (ties by id), zero-based ranks ``start <= r < stop``."""
+    return rank_slice(reviews, "business_id", start, stop, count_col="reviews")
 
 
 def date_dimension(reviews: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
