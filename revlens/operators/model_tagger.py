@@ -56,7 +56,7 @@ class AspectTagger:
     after: int
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/perceptron")
+        self.model.write().save(f"{path}/perceptron")
 
 
 def _fit(feats: DataFrame, width: int, hidden: int, max_iter: int, seed: int):

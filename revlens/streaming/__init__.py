@@ -3,6 +3,7 @@
 All three run with ``trigger(availableNow=True)``: each start processes what has landed since
 the last run and stops, so a schedule of runs replaces an always-on cluster. Progress lives in
 the query's checkpoint folder, so a restart resumes without loss or repeats. Sinks write each
-micro-batch into its own ``batch_id=N`` folder with overwrite, so a replayed batch replaces its
-own output instead of doubling it (exactly-once results on top of at-least-once delivery).
+micro-batch into a new attempt folder under ``batch_id=N`` and readers keep the newest attempt
+of each batch, so a replayed batch counts once and nothing is ever deleted (exactly-once
+results on top of at-least-once delivery).
 """

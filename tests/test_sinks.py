@@ -26,10 +26,12 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_json_round_trip_replaces_earlier_output(spark, biz, tmp_path):
+def test_json_refuses_existing_output_unless_asked_to_replace(spark, biz, tmp_path):
     path = str(tmp_path / "json")
     files.write_json(biz, path)
-    files.write_json(biz.where("business_id = 'b1'"), path)
+    with pytest.raises(Exception):
+        files.write_json(biz, path)
+    files.write_json(biz.where("business_id = 'b1'"), path, mode="overwrite")
     back = files.read_json_lines(spark, path, PREPARED_BUSINESS)
     assert _rows(back) == _rows(biz.where("business_id = 'b1'"))
 
