@@ -330,3 +330,38 @@ t AS (SELECT DISTINCT review_id, stars, text FROM raw_reviews
 SELECT CAST(stars AS INTEGER) AS stars, count(*) AS reviews, avg(length(text)) AS mean_chars,
        avg(len(regexp_extract_all(text, '\S+'))) AS mean_words
 FROM t WHERE text IS NOT NULL AND stars IS NOT NULL GROUP BY 1"""
+
+
+def city_rating_shift(reviews: DataFrame, restaurants: DataFrame, year_a: int = 2019,
+                      year_b: int = 2020) -> DataFrame:
+    """Change of each city's mean review rating between two years, to spot improving and
+    declining areas.
+
+    (state, city, reviews_a, mean_a, reviews_b, mean_b, shift): cities with rated restaurant
+    reviews in both years. One scan of the reviews in the two-year range (pushed to the scan on
+    typed tables), a join to the restaurants' cities, and a conditional aggregation per city.
+    """
+    y = date_part("review_ts", "year")
+    rated = (reviews.where(year_range("review_ts", min(year_a, year_b), max(year_a, year_b))
+                           & F.col("stars").isNotNull())
+             .select("business_id", y.alias("_y"), F.col("stars").cast("double").alias("_s")))
+    per_city = (rated.join(restaurants.select("business_id", "state", "city"), "business_id")
+                .groupBy("state", "city")
+                .agg(_count_if(F.col("_y") == year_a).alias("reviews_a"),
+                     F.avg(F.when(F.col("_y") == year_a, F.col("_s"))).alias("mean_a"),
+                     _count_if(F.col("_y") == year_b).alias("reviews_b"),
+                     F.avg(F.when(F.col("_y") == year_b, F.col("_s"))).alias("mean_b")))
+    return (per_city.where((F.col("reviews_a") > 0) & (F.col("reviews_b") > 0))
+            .withColumn("shift", F.col("mean_b") - F.col("mean_a")))
+
+
+CITY_RATING_SHIFT_SQL = _W + """,
+r AS (SELECT b.state, b.city, year(v.review_ts) AS y, CAST(v.stars AS DOUBLE) AS s
+      FROM reviews v JOIN restaurants b USING (business_id)
+      WHERE year(v.review_ts) IN (2019, 2020) AND v.stars IS NOT NULL)
+SELECT state, city,
+       count(*) FILTER (WHERE y = 2019) AS reviews_a, avg(s) FILTER (WHERE y = 2019) AS mean_a,
+       count(*) FILTER (WHERE y = 2020) AS reviews_b, avg(s) FILTER (WHERE y = 2020) AS mean_b,
+       avg(s) FILTER (WHERE y = 2020) - avg(s) FILTER (WHERE y = 2019) AS shift
+FROM r GROUP BY state, city
+HAVING count(*) FILTER (WHERE y = 2019) > 0 AND count(*) FILTER (WHERE y = 2020) > 0"""

@@ -535,3 +535,11 @@ def aspect_trend_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return mentions.groupBy("year", "month", "aspect").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.avg((F.col("sentiment") == "POS").cast("double")).alias("positive_share"))
+
+
+def city_rating_shift_job(spark: SparkSession, root: str, year_a: int = 2019,
+                          year_b: int = 2020) -> DataFrame:
+    ex = Exports(spark, root)
+    rest = _restaurants(ex)
+    return activity.city_rating_shift(prepare.restaurant_reviews(ex.reviews, rest), rest,
+                                      year_a, year_b)
