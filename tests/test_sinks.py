@@ -98,3 +98,25 @@ def test_create_warehouse_keeps_tables_unless_reset(spark, tmp_path):
     assert spark.table(f"{db}.business").count() == 3
     warehouse.create_warehouse(spark, db, {"business": PREPARED_BUSINESS}, reset=True, location=loc)
     assert spark.table(f"{db}.business").count() == 0
+
+
+def test_register_csv_tables_infers_each_dataset(spark, tmp_path):
+    root = tmp_path / "datasets"
+    (root / "shops").mkdir(parents=True)
+    (root / "shops" / "part-0.csv").write_text("id,name,rating\n1,A,4.5\n2,\"B, C\",3.0\n")
+    (root / "visits").mkdir()
+    (root / "visits" / "part-0.csv").write_text("shop_id,day\n1,2020-01-02\n")
+    db = f"csv_{uuid.uuid4().hex[:8]}"
+    out = {(r.table_name, r.column_name): r.data_type
+           for r in files.register_csv_tables(spark, str(root), db).collect()}
+    assert out[("shops_csv", "rating")] == "double"
+    assert out[("shops_csv", "id")] == "int"
+    assert ("visits_csv", "day") in out
+    assert spark.table(f"{db}.shops_csv").where("name = 'B, C'").count() == 1
+
+
+def test_command_line_lists_jobs(capsys):
+    from revlens.__main__ import main
+    main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "category_ratings" in names and "annotate_reviews" in names

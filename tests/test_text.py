@@ -166,3 +166,33 @@ def test_token_vectors_have_full_width(spark, small):
 
 def test_environment_names_data_folder():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_aspect_trend_matches_brute_force(spark, small):
+    from collections import defaultdict
+
+    from revlens.plans import jobs, prepare
+    ex = Exports(spark, small)
+    lex = [(r.term, r.kind, r.polarity) for r in ex.lexicon.collect()]
+    rest = {r.business_id for r in prepare.restaurants(ex.business).collect()}
+    raw = [r for r in ex.reviews.collect() if r.business_id in rest]
+    month = {}
+    for r in raw:
+        d = r.date or ""
+        ok = regex.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", d)
+        month[r.review_id] = (int(d[:4]), int(d[5:7])) if ok else None
+    seen, counts = set(), defaultdict(lambda: [0, 0])
+    for r in raw:
+        if r.review_id in seen or not r.text or month[r.review_id] is None:
+            seen.add(r.review_id)
+            continue
+        seen.add(r.review_id)
+        _, chunks = brute_force([(r.review_id, r.business_id, r.text)], lex)
+        for _, text_, pol in chunks:
+            c = counts[(*month[r.review_id], text_.lower())]
+            c[0] += 1
+            c[1] += pol == "POS"
+    want = sorted((y, m, a, n, round(p / n, 9)) for (y, m, a), (n, p) in counts.items())
+    got = sorted((r.year, r.month, r.aspect, r.mentions, round(r.positive_share, 9))
+                 for r in jobs.aspect_trend_by_month_job(spark, small).collect())
+    assert got == want
