@@ -120,3 +120,13 @@ def test_command_line_lists_jobs(capsys):
     main(["--list"])
     names = capsys.readouterr().out.split()
     assert "category_ratings" in names and "annotate_reviews" in names
+
+
+def test_jdbc_sized_columns_and_connection_cap(spark, biz):
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
+    sized = biz.where("address IS NOT NULL")
+    warehouse.write_jdbc(sized.repartition(4), url, "SIZED", batch_size=2, max_connections=2,
+                         column_types={"business_id": "CHAR(22)", "state": "VARCHAR(2)"})
+    back = warehouse.read_jdbc(spark, url, "SIZED")
+    assert back.count() == sized.count()
+    assert sorted(r[0] for r in back.select("state").collect()) == ["MA", "TX"]
