@@ -196,3 +196,14 @@ def test_aspect_trend_matches_brute_force(spark, small):
     got = sorted((r.year, r.month, r.aspect, r.mentions, round(r.positive_share, 9))
                  for r in jobs.aspect_trend_by_month_job(spark, small).collect())
     assert got == want
+
+
+def test_chunk_merge_reproduces_lexicon_chunks(spark, small):
+    from revlens.operators import tagger
+    ex = Exports(spark, small)
+    stages, tagged = annotate.tagged_matches(ex.reviews, ex.lexicon)
+    tags = tagger.token_tags(stages.tokens, tagged)
+    merged = sorted((r.review_id, r.sentence_index, r.begin, r.end, r.chunk, r.sentiment)
+                    for r in tagger.chunks_from_tags(tags, stages.tokens).collect())
+    direct = sorted(tuple(r) for r in annotate.aspect_chunks(ex.reviews, ex.lexicon).collect())
+    assert merged == direct
