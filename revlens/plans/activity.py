@@ -365,3 +365,28 @@ SELECT state, city,
        avg(s) FILTER (WHERE y = 2020) - avg(s) FILTER (WHERE y = 2019) AS shift
 FROM r GROUP BY state, city
 HAVING count(*) FILTER (WHERE y = 2019) > 0 AND count(*) FILTER (WHERE y = 2020) > 0"""
+
+
+def reviewer_loyalty(reviews: DataFrame, min_reviews: int = 1) -> DataFrame:
+    """Share of each restaurant's reviews written by users who reviewed it more than once.
+
+    (business_id, reviews, repeat_reviews, repeat_share) tells regulars from one-time visitors.
+    Two aggregations, both partial before their shuffle: (business, user) pair counts, then
+    per business; a business or user holding many reviews collapses map-side. Reviews without
+    an author count in the total but never as repeats.
+    """
+    pairs = reviews.groupBy("business_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    repeat = F.col("user_id").isNotNull() & (F.col("_n") >= 2)
+    per = pairs.groupBy("business_id").agg(
+        F.sum("_n").cast("bigint").alias("reviews"),
+        F.sum(F.when(repeat, F.col("_n")).otherwise(0)).cast("bigint").alias("repeat_reviews"))
+    return (per.where(F.col("reviews") >= min_reviews)
+            .withColumn("repeat_share", ratio("repeat_reviews", "reviews")))
+
+
+REVIEWER_LOYALTY_SQL = _W + """,
+p AS (SELECT business_id, user_id, count(*) AS n FROM reviews GROUP BY 1, 2)
+SELECT business_id, CAST(sum(n) AS BIGINT) AS reviews,
+       CAST(sum(CASE WHEN user_id IS NOT NULL AND n >= 2 THEN n ELSE 0 END) AS BIGINT) AS repeat_reviews,
+       sum(CASE WHEN user_id IS NOT NULL AND n >= 2 THEN n ELSE 0 END) / sum(n) AS repeat_share
+FROM p GROUP BY business_id"""

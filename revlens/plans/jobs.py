@@ -543,3 +543,7 @@ def city_rating_shift_job(spark: SparkSession, root: str, year_a: int = 2019,
     rest = _restaurants(ex)
     return activity.city_rating_shift(prepare.restaurant_reviews(ex.reviews, rest), rest,
                                       year_a, year_b)
+
+
+def reviewer_loyalty_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity.reviewer_loyalty(_reviews(Exports(spark, root)))
