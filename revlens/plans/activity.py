@@ -390,3 +390,23 @@ SELECT business_id, CAST(sum(n) AS BIGINT) AS reviews,
        CAST(sum(CASE WHEN user_id IS NOT NULL AND n >= 2 THEN n ELSE 0 END) AS BIGINT) AS repeat_reviews,
        sum(CASE WHEN user_id IS NOT NULL AND n >= 2 THEN n ELSE 0 END) / sum(n) AS repeat_share
 FROM p GROUP BY business_id"""
+
+
+def weekday_profile(reviews: DataFrame) -> DataFrame:
+    """Restaurant reviews and mean rating per ISO day of week (1 = Monday) and hour.
+
+    Shows when diners write and how satisfied they are then; one partial aggregation over at
+    most 168 groups.
+    """
+    ts = F.col("review_ts")
+    iso_day = ((F.dayofweek(ts) + 5) % 7 + 1).cast("int")
+    return (reviews.where(ts.isNotNull())
+            .groupBy(iso_day.alias("day_of_week"), date_part("review_ts", "hour").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg(F.col("stars").cast("double")).alias("mean_stars")))
+
+
+WEEKDAY_PROFILE_SQL = _W + """
+SELECT CAST(isodow(review_ts) AS INTEGER) AS day_of_week, CAST(hour(review_ts) AS INTEGER) AS hour,
+       count(*) AS reviews, avg(CAST(stars AS DOUBLE)) AS mean_stars
+FROM reviews WHERE review_ts IS NOT NULL GROUP BY 1, 2"""

@@ -547,3 +547,7 @@ def city_rating_shift_job(spark: SparkSession, root: str, year_a: int = 2019,
 
 def reviewer_loyalty_job(spark: SparkSession, root: str) -> DataFrame:
     return activity.reviewer_loyalty(_reviews(Exports(spark, root)))
+
+
+def weekday_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity.weekday_profile(_reviews(Exports(spark, root)))
