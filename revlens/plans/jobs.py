@@ -276,7 +276,9 @@ def export_annotations_by_business_job(spark: SparkSession, root: str) -> DataFr
 # Landing folder ingest ----------------------------------------------------------------------
 
 def _route(spark: SparkSession, root: str, target: str) -> DataFrame:
-    return landing.route_rows(landing.parse_lines(Exports(spark, root).landing), target)
+    # Only the route's own file name is scanned and parsed (the name filter reaches the scan).
+    route = landing.ROUTES_BY_TARGET[target]
+    return landing.route_rows(landing.parse_lines(Exports(spark, root).landing, (route,)), target)
 
 
 def ingest_restaurant_lines_job(spark: SparkSession, root: str) -> DataFrame:
