@@ -410,3 +410,34 @@ WEEKDAY_PROFILE_SQL = _W + """
 SELECT CAST(isodow(review_ts) AS INTEGER) AS day_of_week, CAST(hour(review_ts) AS INTEGER) AS hour,
        count(*) AS reviews, avg(CAST(stars AS DOUBLE)) AS mean_stars
 FROM reviews WHERE review_ts IS NOT NULL GROUP BY 1, 2"""
+
+
+def first_review_lag(users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Days from sign-up to a user's first restaurant review, summarised per sign-up year.
+
+    (year_joined, users, mean_lag_days, median_lag_days): how quickly new members become
+    contributors. First reviews come from one partial aggregation per user; the exact median
+    is computed per sign-up year (a handful of groups). A negative lag means the export dates
+    a review before its author's sign-up.
+    """
+    first = (reviews.where(F.col("review_ts").isNotNull() & F.col("user_id").isNotNull())
+             .groupBy("user_id").agg(F.min("review_ts").alias("_first")))
+    joined = users.where(F.col("joined_at").isNotNull()).select("user_id", "joined_at")
+    lag = F.datediff(F.to_date("_first"), F.to_date("joined_at"))
+    per_user = first.join(joined, "user_id").select(
+        date_part("joined_at", "year").alias("year_joined"), lag.alias("lag"))
+    return per_user.groupBy("year_joined").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg(F.col("lag").cast("double")).alias("mean_lag_days"),
+        F.median(F.col("lag").cast("double")).alias("median_lag_days"))
+
+
+FIRST_REVIEW_LAG_SQL = _W + """,
+f AS (SELECT user_id, min(review_ts) AS first_ts FROM reviews
+      WHERE review_ts IS NOT NULL AND user_id IS NOT NULL GROUP BY 1),
+l AS (SELECT CAST(year(u.joined_at) AS INTEGER) AS year_joined,
+             date_diff('day', CAST(u.joined_at AS DATE), CAST(f.first_ts AS DATE)) AS lag
+      FROM f JOIN users u USING (user_id) WHERE u.joined_at IS NOT NULL)
+SELECT year_joined, count(*) AS users, avg(CAST(lag AS DOUBLE)) AS mean_lag_days,
+       median(CAST(lag AS DOUBLE)) AS median_lag_days
+FROM l GROUP BY year_joined"""

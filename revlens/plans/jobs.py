@@ -553,3 +553,8 @@ def reviewer_loyalty_job(spark: SparkSession, root: str) -> DataFrame:
 
 def weekday_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return activity.weekday_profile(_reviews(Exports(spark, root)))
+
+
+def first_review_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return activity.first_review_lag(_users(ex), _reviews(ex))
