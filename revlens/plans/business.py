@@ -286,3 +286,26 @@ CHAIN_LOCATION_SPREAD_SQL = _W + """
 SELECT name, count(*) AS locations, min(stars) AS min_stars, max(stars) AS max_stars,
        stddev_pop(stars) AS stars_stddev
 FROM restaurants GROUP BY name HAVING count(*) >= 2"""
+
+
+def state_category_mix(restaurants: DataFrame, categories: DataFrame) -> DataFrame:
+    """Share of each state's restaurants that list a category, to compare regional profiles.
+
+    (state, category, restaurants, share): a business listing a category twice counts once;
+    the denominator is the state's restaurant count (a second small aggregate, joined back).
+    """
+    pairs = (categories.join(restaurants.select("business_id", "state"), "business_id")
+             .select("state", "category", "business_id").distinct())
+    per = pairs.groupBy("state", "category").agg(F.count(F.lit(1)).alias("restaurants"))
+    totals = restaurants.groupBy("state").agg(F.count(F.lit(1)).alias("_total"))
+    return per.join(totals, "state").select(
+        "state", "category", "restaurants",
+        (F.col("restaurants") / F.col("_total")).cast("double").alias("share"))
+
+
+STATE_CATEGORY_MIX_SQL = _W + """,
+p AS (SELECT DISTINCT r.state, c.category, business_id
+      FROM categories c JOIN restaurants r USING (business_id)),
+t AS (SELECT state, count(*) AS total FROM restaurants GROUP BY state)
+SELECT state, category, count(*) AS restaurants, count(*) / any_value(t.total) AS share
+FROM p JOIN t USING (state) GROUP BY state, category"""

@@ -558,3 +558,8 @@ def weekday_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def first_review_lag_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
     return activity.first_review_lag(_users(ex), _reviews(ex))
+
+
+def state_category_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return business.state_category_mix(_restaurants(ex), _categories(ex))
