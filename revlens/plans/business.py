@@ -309,3 +309,21 @@ p AS (SELECT DISTINCT r.state, c.category, business_id
 t AS (SELECT state, count(*) AS total FROM restaurants GROUP BY state)
 SELECT state, category, count(*) AS restaurants, count(*) / any_value(t.total) AS share
 FROM p JOIN t USING (state) GROUP BY state, category"""
+
+
+def open_closed_ratings(raw_business: DataFrame) -> DataFrame:
+    """Open versus closed businesses per state: count, mean rating and mean declared reviews.
+
+    Shows whether poorly rated places close; one partial aggregation over all businesses
+    (not only restaurants, since closing is not specific to them).
+    """
+    return raw_business.where(F.col("is_open").isNotNull()).groupBy(
+        "state", F.col("is_open").cast("int").alias("is_open")).agg(
+        F.count(F.lit(1)).alias("businesses"), _mean("stars").alias("mean_stars"),
+        F.avg(F.col("review_count").cast("double")).alias("mean_review_count"))
+
+
+OPEN_CLOSED_RATINGS_SQL = """
+SELECT state, CAST(is_open AS INTEGER) AS is_open, count(*) AS businesses,
+       avg(stars) AS mean_stars, avg(CAST(review_count AS DOUBLE)) AS mean_review_count
+FROM raw_business WHERE is_open IS NOT NULL GROUP BY 1, 2"""

@@ -563,3 +563,7 @@ def first_review_lag_job(spark: SparkSession, root: str) -> DataFrame:
 def state_category_mix_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
     return business.state_category_mix(_restaurants(ex), _categories(ex))
+
+
+def open_closed_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    return business.open_closed_ratings(Exports(spark, root).business)

@@ -37,6 +37,7 @@ CASES = [
     (jobs.weekday_profile_job, activity.WEEKDAY_PROFILE_SQL),
     (jobs.first_review_lag_job, activity.FIRST_REVIEW_LAG_SQL),
     (jobs.state_category_mix_job, business.STATE_CATEGORY_MIX_SQL),
+    (jobs.open_closed_ratings_job, business.OPEN_CLOSED_RATINGS_SQL),
     (jobs.year_over_year_job, activity.YEAR_OVER_YEAR_SQL),
     (jobs.hourly_activity_job, activity.HOURLY_ACTIVITY_SQL),
     (jobs.hourly_vote_mix_job, activity.HOURLY_VOTE_MIX_SQL),
