@@ -19,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+_SEQUENCES_AT_ONCE = 64
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 #: How the tokenizer's vocabulary expects text to be split before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -63,7 +64,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    capacities: tuple[int, ...] = SEQUENCE_LENGTHS, vocabulary: str | None = None,
-                   window_tokens: int = 4_000_000) -> DataFrame:
+                   window_tokens: int = 2_000_000) -> DataFrame:
     """One row per training sequence, with every token of every document in exactly one.
 
     ``sequence_id``, ``capacity``, ``n_tokens``, ``pieces`` (document, first token in it, tokens)
@@ -83,29 +84,33 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for ids, starts, tokens in _windows(batches, encoding, len(ranks.value), capacities[-1],
                                             window_tokens):
             packed = best_fit([len(t) for t in tokens], capacities)
-            order = [i for _, members in packed for i in members]
-            used = [sum(len(tokens[i]) for i in members) for _, members in packed]
-            cuts = np.cumsum([0, *(len(members) for _, members in packed)], dtype=np.int32)
-            pieces = pa.StructArray.from_arrays(
-                [pa.concat_arrays(ids).take(pa.array(order)),
-                 pa.array([starts[i] for i in order], pa.int64()),
-                 pa.array([len(tokens[i]) for i in order], pa.int32())],
-                names=[id_column, "start", "n_tokens"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f"{task}-{number + k}" for k in range(len(packed))]),
-                 pa.array([capacity for capacity, _ in packed], pa.int32()),
-                 pa.array(used, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(cuts), pieces),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *used], dtype=np.int32)),
-                                          pa.array(np.concatenate([tokens[i] for i in order])))],
-                names=["sequence_id", "capacity", "n_tokens", "pieces", "tokens"])
-            number += len(packed)
+            for first in range(0, len(packed), _SEQUENCES_AT_ONCE):
+                some = packed[first:first + _SEQUENCES_AT_ONCE]
+                yield _sequences(f"{task}-{number}", some, ids, starts, tokens, id_column)
+                number += 1
 
     return docs.select(id_column, text_column).mapInArrow(
         pack, f"sequence_id string, capacity int, n_tokens int, pieces array<struct<"
               f"`{id_column}`:{id_type},start:bigint,n_tokens:int>>, tokens array<int>")
 
 
+def _sequences(name: str, packed, ids, starts, tokens, id_column: str) -> pa.RecordBatch:
+    order = [i for _, members in packed for i in members]
+    used = [sum(len(tokens[i]) for i in members) for _, members in packed]
+    cuts = np.cumsum([0, *(len(members) for _, members in packed)], dtype=np.int32)
+    pieces = pa.StructArray.from_arrays(
+        [pa.concat_arrays([ids[i] for i in order]), pa.array([starts[i] for i in order], pa.int64()),
+         pa.array([len(tokens[i]) for i in order], pa.int32())],
+        names=[id_column, "start", "n_tokens"])
+    flat = pa.array(np.concatenate([tokens[i] for i in order]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([f"{name}-{k}" for k in range(len(packed))]),
+         pa.array([capacity for capacity, _ in packed], pa.int32()), pa.array(used, pa.int32()),
+         pa.ListArray.from_arrays(pa.array(cuts), pieces),
+         pa.ListArray.from_arrays(pa.array(np.cumsum([0, *used], dtype=np.int32)), flat)],
+        names=["sequence_id", "capacity", "n_tokens", "pieces", "tokens"])
+
+
 def _windows(batches, encoding, end_of_text: int, longest: int, window_tokens: int):
     """Ids, first tokens and token ids of pieces, gathered until a window is full."""
     ids, starts, tokens, total = [], [], [], 0
