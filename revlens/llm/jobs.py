@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, line_chunks, near_duplicates, packing, quality
+from revlens.llm import (
+    decontamination,
+    line_chunks,
+    near_duplicates,
+    packing,
+    page_text,
+    personal_data,
+    quality,
+    toxicity,
+    vectors,
+)
 from revlens.llm.tables import read_table
 
 
@@ -51,3 +61,26 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with passages that an earlier document holds cut out."""
     return line_chunks.remove_repeated_passages(
         read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of personal data in every document."""
+    return personal_data.span_digests(
+        personal_data.find_personal_data(read_table(spark, folder, "documents")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    chain = toxicity.train_toxicity_chain(docs, read_table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs, chain)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_main_text(read_table(spark, folder, "pages"))
