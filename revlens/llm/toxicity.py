@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import text_of
+from revlens.llm.tables import broadcast_if_small, text_of
 
 #: Words that split the toxic documents into kinds, since labels only say toxic or not.
 INSULTS = ("clown", "idiot", "loser", "moron", "scum")
@@ -106,7 +106,7 @@ def fit_chain(terms: list[str], texts: pd.Series, truth: np.ndarray, folds: int
 def train_toxicity_chain(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                          text_column: str = "text", label_column: str = "toxic",
                          terms: int = 200, least_documents: int = 5,
-                         sample: int = 3000) -> Chain:
+                         sample: int = 3000, broadcast_rows: int = 2_000_000) -> Chain:
     """Learn the chain from labelled documents.
 
     The ``terms`` that tell toxic documents apart best are counted over all labelled documents;
@@ -115,7 +115,7 @@ def train_toxicity_chain(docs: DataFrame, labels: DataFrame, id_column: str = "d
     known = labels.where(F.col(label_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("toxic"))
     labelled = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")
-                           ).join(known, "id")
+                           ).join(broadcast_if_small(known, broadcast_rows), "id")
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     surplus = (F.sum("toxic") - share * F.count("*")) / F.sqrt(F.count("*"))
     telling = (labelled.select("toxic", F.explode(_terms(F.col("text"))).alias("term"))
