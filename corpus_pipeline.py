@@ -18,15 +18,13 @@ from revlens.session import new_run_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model accepts, learned from the labelled ones."""
     model = quality.train_quality_model(docs, read_table(spark, folder, "labels"))
-    return quality.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return quality.keep_good_documents(docs, model)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds."""
-    cut = line_chunks.remove_repeated_passages(docs)
-    return (cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text"))
-                        .otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    cut = line_chunks.remove_repeated_passages(docs, count_column=None)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,9 +43,11 @@ def line_chunks(text: Column, passage_words: int, lines_per_chunk: int) -> Colum
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                              text_column: str = "text", passage_words: int = 50,
-                             lines_per_chunk: int = 2,
-                             broadcast_rows: int = 2_000_000) -> DataFrame:
-    """``docs`` with repeated passages cut from the text, and a column ``n_removed`` (chunks).
+                             lines_per_chunk: int = 2, broadcast_rows: int = 2_000_000,
+                             count_column: str | None = "n_removed") -> DataFrame:
+    """``docs`` with repeated passages cut from the text.
+
+    ``count_column`` names a column added for the number of chunks cut; None adds none.
 
     A passage is a run of neighbouring chunks that all occur in an earlier document too and hold
     ``passage_words`` words or more together; shorter repeats such as licence lines stay. The
@@ -76,8 +78,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     kept = F.array_join(F.filter(
         line_chunks(text, passage_words, lines_per_chunk),
         lambda _, i: ~F.array_contains("removed positions", i)), "\n")
-    return (keyed.join(removed, "document key", "left")
-            .withColumn("n_removed", F.coalesce(F.size("removed positions"), F.lit(0)))
-            .withColumn(text_column, F.when(F.col("removed positions").isNull(),
-                                            F.col(text_column)).otherwise(kept))
-            .select(*docs.columns, "n_removed"))
+    cut = F.when(F.col("removed positions").isNull(), F.col(text_column)).otherwise(kept)
+    count = [F.coalesce(F.size("removed positions"), F.lit(0)).alias(count_column)
+             ] if count_column else []
+    return keyed.join(removed, "document key", "left").select(
+        *(cut.alias(name) if name == text_column else name for name in docs.columns), *count)

@@ -42,6 +42,8 @@ LABELLED_BLOCKS = (
     (30, 0.0, 45, 0.0, 80, 0.1, 0, 0, 1), (150, 0.2, 30, 0.0, 3, 1.0, 0, 0, 1),
     (14, 0.0, 60, 0.0, 90, 0.0, 0, 0, 1), (7, 0.0, 2, 1.0, 85, 0.0, 0, 0, 1),
     (5, 0.0, 70, 0.0, 65, 0.0, 0, 0, 1), (22, 0.0, 3, 1.0, 40, 0.0, 0, 0, 1),
+    (1, 0.0, 1, 1.0, 50, 0.0, 0, 0, 1), (3, 0.0, 0, 0.0, 40, 0.0, 0, 0, 1),
+    (4, 0.0, 1, 1.0, 90, 0.1, 0, 0, 1), (2, 0.0, 60, 0.0, 70, 0.0, 0, 0, 1),
     (18, 0.0, 35, 0.0, 2, 1.0, 0, 0, 1), (60, 0.0, 1, 1.0, 1, 1.0, 0, 0, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (4, 1.0, 3, 1.0, 70, 0.0, 0, 0, 0),
     (3, 0.9, 80, 0.0, 2, 1.0, 0, 0, 0), (6, 0.8, 4, 1.0, 5, 0.9, 0, 0, 0),

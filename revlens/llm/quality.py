@@ -148,8 +148,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     return fit_line_field(list(chosen["text"]), chosen["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: LineField, id_column: str = "doc_id",
-                  text_column: str = "text", threshold: float = 0.7) -> DataFrame:
+def score_quality(docs: DataFrame, model: LineField, text_column: str = "text",
+                  threshold: float = 0.7) -> DataFrame:
     """``docs`` with the columns ``score`` (0 to 1) and ``predicted`` (1: keep) added.
 
     Every whole text is scored; a missing text counts as empty, which is one empty line.
@@ -159,6 +159,12 @@ def score_quality(docs: DataFrame, model: LineField, id_column: str = "doc_id",
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
+def keep_good_documents(docs: DataFrame, model: LineField, text_column: str = "text",
+                        threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``threshold`` or more."""
+    return docs.where(_scorer(model)(text_of(text_column)) >= threshold)
+
+
 def _scorer(model: LineField):
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
