@@ -316,7 +316,7 @@ def review_length_profile(raw_reviews: DataFrame, restaurants: DataFrame) -> Dat
     """
     kept = raw_reviews.join(restaurants.select("business_id"), "business_id", "left_semi")
     uniq = kept.dropDuplicates(["review_id"]).where(
-        F.col("text").isNotNull() & F.col("stars").isNotNull())
+        (F.col("text") != "") & F.col("stars").isNotNull())
     words = F.size(F.regexp_extract_all("text", F.lit(r"\S+"), 0))
     return uniq.groupBy(F.col("stars").cast("int").alias("stars")).agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -329,7 +329,7 @@ t AS (SELECT DISTINCT review_id, stars, text FROM raw_reviews
       WHERE business_id IN (SELECT business_id FROM restaurants))
 SELECT CAST(stars AS INTEGER) AS stars, count(*) AS reviews, avg(length(text)) AS mean_chars,
        avg(len(regexp_extract_all(text, '\S+'))) AS mean_words
-FROM t WHERE text IS NOT NULL AND stars IS NOT NULL GROUP BY 1"""
+FROM t WHERE text <> '' AND stars IS NOT NULL GROUP BY 1"""
 
 
 def city_rating_shift(reviews: DataFrame, restaurants: DataFrame, year_a: int = 2019,

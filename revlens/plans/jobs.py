@@ -39,8 +39,8 @@ def _categories(ex: Exports) -> DataFrame:
     return prepare.restaurant_categories(ex.business)
 
 
-def _reviews(ex: Exports) -> DataFrame:
-    return prepare.restaurant_reviews(ex.reviews, _restaurants(ex))
+def _reviews(ex: Exports, *columns: str, years: tuple[int, int] | None = None) -> DataFrame:
+    return prepare.restaurant_reviews(ex.reviews, _restaurants(ex), *columns, years=years)
 
 
 def _users(ex: Exports) -> DataFrame:
@@ -153,23 +153,27 @@ def chain_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def year_over_year_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return activity.year_over_year(_users(ex), _reviews(ex))
+    return activity.year_over_year(_users(ex), _reviews(ex, "review_ts", years=(2019, 2020)))
 
 
 def hourly_activity_job(spark: SparkSession, root: str) -> DataFrame:
-    return activity.hourly_activity(_reviews(Exports(spark, root)))
+    return activity.hourly_activity(
+        _reviews(Exports(spark, root), "review_ts", "user_id", "useful", "funny", "cool"))
 
 
 def hourly_vote_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return activity.hourly_vote_mix(activity.hourly_activity(_reviews(Exports(spark, root))))
+    return activity.hourly_vote_mix(activity.hourly_activity(
+        _reviews(Exports(spark, root), "review_ts", "user_id", "useful", "funny", "cool")))
 
 
 def monthly_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    return activity.monthly_reviews(_reviews(Exports(spark, root)))
+    return activity.monthly_reviews(
+        _reviews(Exports(spark, root), "review_ts", years=(2006, 2020)))
 
 
 def review_seasonality_job(spark: SparkSession, root: str) -> DataFrame:
-    return activity.review_seasonality(_reviews(Exports(spark, root)))
+    return activity.review_seasonality(
+        _reviews(Exports(spark, root), "review_ts"))
 
 
 def user_scores_job(spark: SparkSession, root: str) -> DataFrame:
@@ -200,17 +204,17 @@ def approx_cities_by_reviewer_band_job(spark: SparkSession, root: str) -> DataFr
 
 def top_user_rating_mix_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return activity.top_user_rating_mix(_users(ex), _reviews(ex))
+    return activity.top_user_rating_mix(_users(ex), _reviews(ex, "user_id", "stars"))
 
 
 def mid_ranked_businesses_job(spark: SparkSession, root: str, start: int = 3,
                               stop: int = 5) -> DataFrame:
-    return activity.mid_ranked_businesses(_reviews(Exports(spark, root)), start, stop)
+    return activity.mid_ranked_businesses(_reviews(Exports(spark, root), "business_id"), start, stop)
 
 
 def date_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return activity.date_dimension(_reviews(ex), ex.holidays)
+    return activity.date_dimension(_reviews(ex, "review_ts"), ex.holidays)
 
 
 def fill_missing_review_stars_job(spark: SparkSession, root: str) -> DataFrame:
@@ -259,18 +263,18 @@ def annotate_ranked_businesses_job(spark: SparkSession, root: str, start: int =
     """Annotate only the businesses at ranks [start, stop) by review count; one CSV output
     folder per chosen business."""
     ex = Exports(spark, root)
-    chosen = activity.mid_ranked_businesses(_reviews(ex), start, stop)
+    chosen = activity.mid_ranked_businesses(_reviews(ex, "business_id"), start, stop)
     out = new_run_folder(spark, "ranked-annotations")
     write_csv_by_key(annotate.annotate_businesses(ex.reviews, ex.lexicon, chosen), out,
                      "business_id")
-    return read_csv_by_key(spark, out, ANNOTATIONS, "business_id")
+    return read_csv_by_key(spark, out, ANNOTATIONS)
 
 
 def export_annotations_by_business_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
     out = new_run_folder(spark, "annotations-by-business")
     write_csv_by_key(annotate.annotate(ex.reviews, ex.lexicon), out, "business_id")
-    return read_csv_by_key(spark, out, ANNOTATIONS, "business_id")
+    return read_csv_by_key(spark, out, ANNOTATIONS)
 
 
 # Landing folder ingest ----------------------------------------------------------------------
@@ -543,21 +547,24 @@ def city_rating_shift_job(spark: SparkSession, root: str, year_a: int = 2019,
                           year_b: int = 2020) -> DataFrame:
     ex = Exports(spark, root)
     rest = _restaurants(ex)
-    return activity.city_rating_shift(prepare.restaurant_reviews(ex.reviews, rest), rest,
+    return activity.city_rating_shift(prepare.restaurant_reviews(
+        ex.reviews, rest, "business_id", "review_ts", "stars"), rest,
                                       year_a, year_b)
 
 
 def reviewer_loyalty_job(spark: SparkSession, root: str) -> DataFrame:
-    return activity.reviewer_loyalty(_reviews(Exports(spark, root)))
+    return activity.reviewer_loyalty(
+        _reviews(Exports(spark, root), "business_id", "user_id"))
 
 
 def weekday_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return activity.weekday_profile(_reviews(Exports(spark, root)))
+    return activity.weekday_profile(
+        _reviews(Exports(spark, root), "review_ts", "stars"))
 
 
 def first_review_lag_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return activity.first_review_lag(_users(ex), _reviews(ex))
+    return activity.first_review_lag(_users(ex), _reviews(ex, "user_id", "review_ts"))
 
 
 def state_category_mix_job(spark: SparkSession, root: str) -> DataFrame:

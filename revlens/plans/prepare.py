@@ -72,9 +72,14 @@ def dedup_reviews(raw_reviews: DataFrame) -> DataFrame:
     return raw_reviews.dropDuplicates(["review_id"])
 
 
-def restaurant_reviews(raw_reviews: DataFrame, restaurants_df: DataFrame) -> DataFrame:
+def restaurant_reviews(raw_reviews: DataFrame, restaurants_df: DataFrame, *columns: str,
+                       years: tuple[int, int] | None = None) -> DataFrame:
     """Reviews of restaurants, one per review_id, typed, without text.
 
+    ``columns`` names what the caller needs besides ``review_id``; only these are scanned and
+    shuffled. ``years`` (first and last) also bounds the export's date string, so the scan can
+    skip row groups.
+
     The semi-join keeps a review at most once whatever the business side holds; adaptive
     execution broadcasts the restaurants when their measured size allows and splits skewed
     partitions (one business may hold a large share of the reviews) otherwise. Rows sharing a
@@ -82,8 +87,12 @@ def restaurant_reviews(raw_reviews: DataFrame, restaurants_df: DataFrame) -> Dat
     one row per id; grouping on the row itself runs as a hash aggregation, partial before its
     shuffle, where keeping one copy per id would need a sort-based aggregate.
     """
+    if years:
+        raw_reviews = raw_reviews.where((F.col("date") >= f"{years[0]}-")
+                                        & (F.col("date") < f"{years[1] + 1}-"))
     kept = raw_reviews.join(restaurants_df.select("business_id"), "business_id", "left_semi")
-    return typed_reviews(kept).distinct()
+    typed = typed_reviews(kept)
+    return (typed.select("review_id", *columns) if columns else typed).distinct()
 
 
 def users(raw_users: DataFrame) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from revlens.schemas import COMPLIMENTS
 
 # One CSV field after its leading separator: quoted segments (to the closing quote, or to the
-# end of the line when unclosed) and plain characters.
-FIELD = r',((?:"(?:[^"]|"")*(?:"|$)|[^,"])*)'
-_QUOTED = r'"((?:[^"]|"")*)(?:"|$)'
+# end of the line when unclosed) and plain characters. The quantifiers never give back what they
+# took, so a field of any length needs no deep recursion.
+FIELD = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|$))*+)'
+_QUOTED = r'"((?:[^"]++|"")*+)(?:"|$)'
 
 # Patterns a non-empty typed field must match before its cast.
 TYPE_PATTERNS = {
@@ -115,7 +116,7 @@ def parse_lines(lines: DataFrame, routes=ROUTES) -> DataFrame:
     """
     keep = ["file_path", "file_name", "offset", "body"]
     routed = lines.where(F.col("file_name").isin([r.file_name for r in routes]))
-    line = F.regexp_replace("body", "\r$", "")
+    line = F.regexp_replace("body", r"\r\z", "")
     split = routed.select(*keep, F.inline(F.array(F.struct(
         line.alias("_line"), split_csv_line(line).alias("values")))))
 

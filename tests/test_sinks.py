@@ -55,7 +55,7 @@ def test_csv_by_key_one_folder_per_key_without_header(spark, tmp_path):
     files.write_csv_by_key(ann, path, "business_id")
     folders = sorted(p.name for p in (tmp_path / "by-key").iterdir() if p.is_dir())
     assert folders == ["business_id_part=b1", "business_id_part=b2"]
-    back = files.read_csv_by_key(spark, path, ANNOTATIONS, "business_id")
+    back = files.read_csv_by_key(spark, path, ANNOTATIONS)
     assert _rows(back) == _rows(ann)
     text = spark.read.text(f"{path}/business_id_part=b2").collect()
     assert [r.value for r in text] == ["b2,service,POS"]
