@@ -1,42 +1,24 @@
-"""A learned aspect-sentiment tagger: Spark ML on word vectors of a token's neighbourhood.
+"""A learned aspect-sentiment tagger: the lexicon is learned from labelled sentences.
 
-Each token is described by the vectors of the tokens at offsets ``-before .. +after`` in its
-sentence (zeros beyond the sentence or for unknown words), assembled with window lag/lead per
-sentence. A multilayer perceptron (one hidden layer, so negation can flip an opinion's
-polarity) predicts one of the five IOB tags; an ``I-`` tag that does not continue a chunk of
-the same polarity is repaired to ``B-``. Training uses labelled sentences only.
+Labelled sentences say which phrases are aspects and whether each was judged well, but not which
+word said so. The judging word is taken to be the rarest one that follows the aspect in its
+clause. A word that makes the same judging word count the other way when it stands before it is
+a negator; with negators known, each judging word takes the polarity that most of its sentences
+agree on. The result has the shape of a hand-made lexicon, so the lexicon tagger applies it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from itertools import product
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators import tagger
+
 TAGS = ["O", "B-POS", "I-POS", "B-NEG", "I-NEG"]
-DIM = 300
-
-
-def token_features(toks: DataFrame, vectors: DataFrame, sentence_keys: list[str],
-                   before: int = 2, after: int = 5, dim: int = DIM) -> DataFrame:
-    """Adds ``features``: the concatenated vectors of the neighbourhood of each token."""
-    vec = vectors.select(F.col("word").alias("_w"), F.col("vector").alias("_v"))
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
-    own = (toks.join(vec, F.lower(toks["token"]) == vec["_w"], "left")
-           .withColumn("_v", F.coalesce("_v", zeros)).drop("_w"))
-    w = Window.partitionBy(*sentence_keys).orderBy("token_index")
-    blocks = []
-    for k in range(-before, after + 1):
-        if k == 0:
-            blocks.append(F.col("_v"))
-        elif k < 0:
-            blocks.append(F.coalesce(F.lag("_v", -k).over(w), zeros))
-        else:
-            blocks.append(F.coalesce(F.lead("_v", k).over(w), zeros))
-    return own.withColumn("features", array_to_vector(F.concat(*blocks))).drop("_v")
+LEXICON = "term string, kind string, polarity int"
 
 
 def labelled_tokens(sentences: DataFrame) -> DataFrame:
@@ -47,82 +29,73 @@ def labelled_tokens(sentences: DataFrame) -> DataFrame:
                            F.col("t.tokens").alias("token"), label.cast("double").alias("label"))
 
 
-@dataclass
-class AspectTagger:
-    """A fitted perceptron with the neighbourhood it reads."""
-
-    model: MultilayerPerceptronClassificationModel
-    before: int
-    after: int
-
-    def save(self, path: str) -> None:
-        self.model.write().save(f"{path}/perceptron")
-
-
-def _fit(feats: DataFrame, width: int, hidden: int, max_iter: int, seed: int):
-    mlp = MultilayerPerceptronClassifier(layers=[width, hidden, len(TAGS)], maxIter=max_iter,
-                                         seed=seed, featuresCol="features", labelCol="label")
-    return mlp.fit(feats)
-
-
-def _as_tags(out: DataFrame, keys: list[str]) -> DataFrame:
-    tag = F.element_at(F.array(*[F.lit(t) for t in TAGS]), F.col("prediction").cast("int") + 1)
-    return repair_iob(out.withColumn("tag", tag).select(*keys, "token_index", "tag"), keys)
-
-
-def train(sentences: DataFrame, vectors: DataFrame, hidden: int = 24, before: int = 1,
-          after: int = 3, iterations: tuple[int, ...] = (40, 70, 100), seed: int = 7,
-          holdout_buckets: int = 5, train_partitions: int = 8) -> AspectTagger:
-    """Fit on the rows whose split is 'train' only.
-
-    When several iteration counts are given, one fifth of the train sentences (by a hash of
-    the sentence id) is held out, each count is scored by chunk F1 on it, and the best count
-    is refitted on the whole train split: fewer L-BFGS iterations act as early stopping,
-    which matters when the labelled set is small.
+def _judgements(tokens: list[str], tags: list[str]) -> list[tuple[str, int, list[str]]]:
+    """Per tagged aspect: its phrase, polarity, and the words after it up to the next clause."""
+    found, at = [], 0
+    while at < len(tokens):
+        end = at + 1
+        if tags[at].startswith("B-"):
+            while end < len(tokens) and tags[end].startswith("I-"):
+                end += 1
+            clause = []
+            for word, tag in zip(tokens[end:], tags[end:], strict=False):
+                if tag != "O" or word in (",", ";", "."):
+                    break
+                clause.append(word)
+            found.append((" ".join(tokens[at:end]), 1 if tags[at] == "B-POS" else -1, clause))
+        at = end
+    return found
+
+
+def _negators(uses: dict[str, list[tuple[int, frozenset]]], least: int) -> set[str]:
+    """Words whose presence turns the polarity that the same judging word has without them."""
+    turned: Counter = Counter()
+    for seen in uses.values():
+        for (p, with_word), (q, without) in product(seen, seen):
+            for word in with_word - without:
+                turned[word, p != q] += 1
+    return {word for word, opposite in turned if opposite
+            and turned[word, True] >= max(least, 2 * turned[word, False])}
+
+
+def learn_lexicon(sentences: DataFrame, reach: int = 2, least_turns: int = 3,
+                  sample: int = 100_000) -> DataFrame:
+    """``(term, kind, polarity)`` learned from the rows whose split is 'train'.
+
+    At most ``sample`` labelled sentences are used, chosen by a hash of their id. ``reach`` is how
+    many words before a judging word may negate it.
     """
-    rows = labelled_tokens(sentences.where(F.col("split") == "train"))
-    # A fixed layout of the (labelled, hence modest) training rows makes the fit independent
-    # of the session's partitioning: L-BFGS sums gradients partition by partition.
-    feats = (token_features(rows, vectors, ["sentence_id"], before, after)
-             .repartition(train_partitions, "sentence_id")
-             .sortWithinPartitions("sentence_id", "token_index").persist())
-    try:
-        width = DIM * (before + after + 1)
-        best = iterations[0]
-        if len(iterations) > 1:
-            held = F.abs(F.xxhash64("sentence_id")) % holdout_buckets == 0
-            fit_part, val_part = feats.where(~held), feats.where(held)
-            gold = val_part.select("sentence_id", "token_index", F.element_at(
-                F.array(*[F.lit(t) for t in TAGS]), F.col("label").cast("int") + 1).alias("tag"))
-            scores = []
-            for it in iterations:
-                m = _fit(fit_part, width, hidden, it, seed)
-                pred = _as_tags(m.transform(val_part), ["sentence_id"])
-                scores.append((evaluate(pred, gold).first()["chunk_f1"], -it))
-            best = -max(scores)[1]
-        return AspectTagger(_fit(feats, width, hidden, best, seed), before, after)
-    finally:
-        feats.unpersist()
-
-
-def repair_iob(tagged: DataFrame, sentence_keys: list[str]) -> DataFrame:
-    """Turn an ``I-`` tag that does not follow the same polarity into ``B-``."""
-    w = Window.partitionBy(*sentence_keys).orderBy("token_index")
-    prev = F.lag("tag").over(w)
-    ok = prev.isNotNull() & (prev != "O") & (F.substring(prev, 3, 3) == F.substring("tag", 3, 3))
-    fixed = F.when(F.col("tag").startswith("I-") & ~ok,
-                   F.concat(F.lit("B-"), F.substring("tag", 3, 3))).otherwise(F.col("tag"))
-    return tagged.withColumn("tag", fixed)
-
-
-def predict(tagger: AspectTagger, toks: DataFrame, vectors: DataFrame,
-            sentence_keys: list[str]) -> DataFrame:
-    """Tokens with a predicted IOB ``tag``."""
-    feats = token_features(toks, vectors, sentence_keys, tagger.before, tagger.after)
-    out = tagger.model.transform(feats)
-    tag = F.element_at(F.array(*[F.lit(t) for t in TAGS]), F.col("prediction").cast("int") + 1)
-    return repair_iob(out.withColumn("tag", tag).drop("features", "rawPrediction", "probability",
-                                                      "prediction"), sentence_keys)
+    rows = (sentences.where(F.col("split") == "train")
+            .orderBy(F.xxhash64("sentence_id"), "sentence_id").limit(sample)
+            .select(F.transform("tokens", F.lower).alias("tokens"), "tags").collect())
+    frequency = Counter(word for row in rows for word in row["tokens"])
+    aspects, uses = set(), defaultdict(list)
+    for row in rows:
+        for phrase, polarity, clause in _judgements(row["tokens"], row["tags"]):
+            aspects.add(phrase)
+            words = [i for i, word in enumerate(clause) if word[0].isalpha()]
+            if words:
+                at = min(words, key=lambda i: (frequency[clause[i]], -i))
+                uses[clause[at]].append((polarity, frozenset(clause[max(0, at - reach):at])))
+    negators = _negators(uses, least_turns)
+    opinions = {word: sum(-p if near & negators else p for p, near in seen)
+                for word, seen in uses.items()}
+    terms = ([(a, "aspect", None) for a in sorted(aspects)]
+             + [(n, "negator", None) for n in sorted(negators)]
+             + [(o, "opinion", 1 if votes > 0 else -1) for o, votes in sorted(opinions.items())
+                if votes and o not in negators])
+    return sentences.sparkSession.createDataFrame(terms, LEXICON)
+
+
+def predict(lexicon: DataFrame, toks: DataFrame) -> DataFrame:
+    """``(sentence_id, token_index, tag)`` for tokens of labelled sentences."""
+    placed = toks.select(
+        F.col("sentence_id").alias("review_id"), F.lit(0).alias("sentence_index"),
+        F.lit(None).cast("string").alias("business_id"), "token_index", "token",
+        F.col("token").alias("piece"), F.lit(0).alias("begin"), F.lit(0).alias("end"))
+    matches = tagger.term_matches(placed, lexicon, tagger.max_term_words(lexicon))
+    return tagger.token_tags(placed, tagger.tag_matches(matches)).select(
+        F.col("review_id").alias("sentence_id"), "token_index", "tag")
 
 
 def chunk_spans(tags_by_token: DataFrame, keys: list[str]) -> DataFrame:

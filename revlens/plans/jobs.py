@@ -491,26 +491,24 @@ def load_relational_job(spark: SparkSession, root: str, url: str | None = None,
 
 # Learned tagger ------------------------------------------------------------------------------
 
-def _fit_tagger(spark: SparkSession, root: str):
-    ex = Exports(spark, root)
-    model = model_tagger.train(ex.tagged_sentences, ex.word_vectors)
-    model.save(new_run_folder(spark, "aspect-tagger"))
-    return ex, model
+def _learned_lexicon(spark: SparkSession, ex: Exports) -> DataFrame:
+    """The lexicon learned from the train split, saved for reuse in a new run folder."""
+    out = f"{new_run_folder(spark, 'aspect-tagger')}/lexicon"
+    model_tagger.learn_lexicon(ex.tagged_sentences).write.parquet(out)
+    return spark.read.schema(model_tagger.LEXICON).parquet(out)
 
 
 def train_aspect_tagger_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on the train split (model kept in the run folder); tag every test token."""
-
-    ex, model = _fit_tagger(spark, root)
+    """Learn from the train split; tag every test token."""
+    ex = Exports(spark, root)
     test = model_tagger.labelled_tokens(ex.tagged_sentences.where(F.col("split") == "test"))
-    pred = model_tagger.predict(model, test.drop("label"), ex.word_vectors, ["sentence_id"])
-    return pred.select("sentence_id", "token_index", "tag")
+    return model_tagger.predict(_learned_lexicon(spark, ex), test)
 
 
 def tag_reviews_with_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Annotate all review texts with the learned tagger: (business_id, annotation, sentiment)."""
-    ex, model = _fit_tagger(spark, root)
-    return annotate.annotate_with_model(ex.reviews, model, ex.word_vectors)
+    """Annotate all review texts with the learned lexicon: (business_id, annotation, sentiment)."""
+    ex = Exports(spark, root)
+    return annotate.annotate(ex.reviews, _learned_lexicon(spark, ex))
 
 
 # Further questions -----------------------------------------------------------------------------
