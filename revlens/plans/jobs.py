@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from revlens.operators import integrity, model_tagger, tagger, text
 from revlens.operators.cleaning import union_all
-from revlens.plans import activity, annotate, business, prepare, sentiment, warehouse_jobs
+from revlens.plans import (
+    activity,
+    annotate,
+    business,
+    insights,
+    prepare,
+    sentiment,
+    warehouse_jobs,
+)
 from revlens.schemas import (
     ANNOTATIONS,
     BUSINESS_COLUMNS,
@@ -572,3 +580,38 @@ def state_category_mix_job(spark: SparkSession, root: str) -> DataFrame:
 
 def open_closed_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     return business.open_closed_ratings(Exports(spark, root).business)
+
+
+def hours_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return insights.hours_coverage(prepare.restaurant_rows(Exports(spark, root).business))
+
+
+def holiday_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return insights.holiday_effect(_reviews(ex, "review_ts", "stars"), ex.holidays)
+
+
+def review_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    reviews = _reviews(ex, "business_id", "user_id", "stars", "review_ts")
+    return insights.review_cube(reviews, _restaurants(ex), _categories(ex))
+
+
+def complete_businesses_job(spark: SparkSession, root: str) -> DataFrame:
+    return insights.complete_businesses(Exports(spark, root).business)
+
+
+def trusted_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return insights.trusted_ratings(_reviews(ex, "business_id", "user_id", "stars"), ex.users)
+
+
+def nearby_competitors_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return insights.nearby_competitors(_restaurants(ex), _categories(ex))
+
+
+def business_strengths_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return insights.business_strengths(
+        annotate.annotate_businesses(ex.reviews, ex.lexicon, _restaurants(ex)))

@@ -25,10 +25,11 @@ _NULL_CHECK_IGNORES = ("is_open", "attributes", "hours")
 
 def restaurants(raw_business: DataFrame, category: str = "Restaurants") -> DataFrame:
     """Businesses with every checked column present and ``category`` among their elements."""
-    return _restaurant_rows(raw_business, category).select(*BUSINESS_COLUMNS)
+    return restaurant_rows(raw_business, category).select(*BUSINESS_COLUMNS)
 
 
-def _restaurant_rows(raw_business: DataFrame, category: str) -> DataFrame:
+def restaurant_rows(raw_business: DataFrame, category: str = "Restaurants") -> DataFrame:
+    """The export rows behind :func:`restaurants`, with all their columns."""
     checked = [c for c in raw_business.columns if c not in _NULL_CHECK_IGNORES]
     return filter_by_category(drop_null_rows(raw_business, checked), "categories", (category,))
 
@@ -39,7 +40,7 @@ def restaurant_categories(raw_business: DataFrame, category: str = "Restaurants"
 
     Built from the same filtered rows as :func:`restaurants`, so no join is needed.
     """
-    rows = _restaurant_rows(raw_business, category)
+    rows = restaurant_rows(raw_business, category)
     out = rows.select("business_id", F.posexplode(elements("categories")).alias("position", "category"))
     cols = ["business_id", "position", "category"] if with_position else ["business_id", "category"]
     return out.select(*cols)
