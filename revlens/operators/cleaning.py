@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from revlens.functions import split_text, strip_text
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Remove rows with a null in any of ``subset`` (all columns by default).
 
@@ -26,10 +22,6 @@ def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFr
     return df.na.drop("any", subset=list(subset) if subset else None)
 
 
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    return df.where(predicate)
-
-
 def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Select, rename and cast in one step: ``(source, source_type, target, target_type)``.
 
@@ -42,10 +34,6 @@ def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str, str]]) -
     return df.select(*out)
 
 
-def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.toDF(*names)
-
-
 def drop_rows_matching(df: DataFrame, col: str, pattern: str) -> DataFrame:
     """Remove rows whose ``col`` matches the regex ``pattern``; nulls are kept."""
     return df.where(~F.coalesce(F.col(col).rlike(pattern), F.lit(False)))
@@ -56,15 +44,6 @@ def elements(col: str | Column, sep: str = ",") -> Column:
     return F.transform(split_text(col, sep), lambda x: strip_text(x))
 
 
-def explode_delimited(df: DataFrame, key: str | Sequence[str], col: str, sep: str = ",",
-                      out: str = "category", position: str | None = None) -> DataFrame:
-    """One row per trimmed element of ``col`` (rows with a null ``col`` give none)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    pos = position or "_position"
-    res = df.select(*keys, F.posexplode(elements(col, sep)).alias(pos, out))
-    return res if position else res.drop(pos)
-
-
 def filter_by_category(df: DataFrame, col: str = "categories",
                        values: Sequence[str] = ("Restaurants",), sep: str = ",") -> DataFrame:
     """Keep rows (once) whose delimited ``col`` has an element exactly equal to one of ``values``.

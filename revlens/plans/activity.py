@@ -151,12 +151,13 @@ def approx_cities_by_reviewer_band(users: DataFrame, reviews: DataFrame,
                                    rsd: float = 0.01) -> DataFrame:
     """Every city with a HyperLogLog++ estimate of its distinct reviewed restaurants.
 
-    No distinct shuffle: each task keeps a fixed-size sketch per city and the sketches merge.
+    Reviews are reduced to one row per business before the join; then each task keeps a
+    fixed-size sketch per city and the sketches merge.
     At ``rsd=0.01`` the estimate is within 5% of the exact count with overwhelming probability,
     and exact for small counts.
     """
-    pairs = band_user_reviews(users, reviews, band).join(
-        restaurants.select("business_id", "city"), "business_id")
+    reviewed = band_user_reviews(users, reviews, band).select("business_id").distinct()
+    pairs = reviewed.join(restaurants.select("business_id", "city"), "business_id")
     return pairs.groupBy("city").agg(
         F.approx_count_distinct("business_id", rsd).cast("double").alias("est_business_cnt"))
 

@@ -21,6 +21,7 @@ from revlens.plans import (
     business,
     insights,
     prepare,
+    reports,
     sentiment,
     warehouse_jobs,
 )
@@ -615,3 +616,18 @@ def business_strengths_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
     return insights.business_strengths(
         annotate.annotate_businesses(ex.reviews, ex.lexicon, _restaurants(ex)))
+
+
+def run_saved_queries_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    return reports.run_saved_queries(spark, {"business": _restaurants(ex),
+                                             "categories": _categories(ex)})
+
+
+def export_regional_texts_job(spark: SparkSession, root: str, state: str = "MA") -> DataFrame:
+    """Archive one state's restaurant reviews with their texts; returns the archive read back."""
+    ex = Exports(spark, root)
+    chosen = _restaurants(ex).where(F.col("state") == state).select("business_id")
+    reviews = prepare.dedup_reviews(ex.reviews.join(chosen, "business_id", "left_semi")
+                                    .select(*ex.reviews.columns))
+    return reports.export_texts(reviews, new_run_folder(spark, f"review-texts-{state}"))

@@ -137,11 +137,6 @@ def parse_lines(lines: DataFrame, routes=ROUTES) -> DataFrame:
         *keep, "target", "status", "values")
 
 
-def route_by_filename(lines: DataFrame, routes=ROUTES) -> dict[str, DataFrame]:
-    """The raw lines of each route, selected by exact file name (one lazy filter per route)."""
-    return {r.target: lines.where(F.col("file_name") == r.file_name) for r in routes}
-
-
 def route_rows(parsed: DataFrame, target: str) -> DataFrame:
     """Typed accepted rows of one route (no trimming, no deduplication)."""
     r = ROUTES_BY_TARGET[target]
