@@ -1,14 +1,14 @@
-"""Removal of passages that recur across documents, by content-defined chunks of lines.
+"""Removal of passages that recur across documents, line by line.
 
-A chunk ends where a rolling hash over two neighbouring lines says so, and a line as long as a
-whole passage is a chunk of its own. Boundaries depend on nearby lines only, so text inserted
-elsewhere shifts no chunk. Chunks whose hashes occur in several documents are compared byte by
-byte; the first copy stays, later ones go. Everything runs as DataFrame expressions.
+For every line, the shortest passages of enough words that start and that end with it are
+compared across documents. Any longer repeat is covered by such passages, wherever it starts and
+whatever lines surround it, so it is found whole. Passages are equal if the SHA-256 digests of
+their lines are; the first copy stays, later ones go. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import bind, broadcast_if_small, text_of
@@ -18,68 +18,88 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def line_chunks(text: Column, passage_words: int, lines_per_chunk: int) -> Column:
-    """The text as an array of chunks; joined by line breaks they give the text again."""
-    def ends(line: Column) -> Column:
-        def closes(i: Column) -> Column:
-            here, after = F.element_at(line, i), F.element_at(line, i + 1)
-            before = F.when(i > 1, F.element_at(line, i - 1)["hash"])
-            rolling = F.pmod(F.xxhash64(before, here["hash"]), F.lit(lines_per_chunk))
-            return (here["long"] | after["long"] | (rolling == 0))
+def _passages(lines: DataFrame, passage_words: int) -> DataFrame:
+    """``(id, doc, start, end, passage)``: for each line the shortest passages from and up to it.
+
+    ``lines`` has ``id``, ``doc``, ``at``, ``words`` and ``digest``; lines may be missing, and no
+    passage spans a missing one.
+    """
+    in_order = Window.partitionBy("doc").orderBy("at")
+    missing = F.col("at") - F.row_number().over(in_order) + 1
+    # Every missing line counts as a whole passage, so no frame below reaches across it.
+    placed = (lines.withColumn("missing", missing.cast("long"))
+              .withColumn("after", F.sum("words").over(in_order) + F.col("missing") * passage_words)
+              .withColumn("before", F.col("after") - F.col("words"))
+              .withColumn("total", F.sum("words").over(Window.partitionBy("doc", "missing")))
+              .where(F.col("total") >= passage_words))
+
+    def passage(frame: WindowSpec) -> Column:
+        return F.struct(F.sum("words").over(frame).alias("words"),
+                        F.min("at").over(frame).alias("start"), F.max("at").over(frame).alias("end"),
+                        F.collect_list("digest").over(frame).alias("digests"))
+
+    whole = Window.partitionBy("doc")
+    return (placed.select(
+        "id", "doc", passage(whole.orderBy("before").rangeBetween(0, passage_words - 1)).alias("a"),
+        passage(whole.orderBy("after").rangeBetween(1 - passage_words, 0)).alias("b"))
+        .select("id", "doc", F.inline(F.array("a", "b"))).where(F.col("words") >= passage_words)
+        .select("id", "doc", "start", "end", F.unhex(F.sha2(F.array_join(
+            F.transform("digests", F.hex), ""), 256)).alias("passage")))
 
-        inner = F.when(F.size(line) > 1,
-                       F.filter(F.sequence(F.lit(1), F.size(line) - 1), closes))
-        return F.concat(F.coalesce(inner, F.array().cast("array<int>")), F.array(F.size(line)))
 
-    def cut(lines: Column) -> Column:
-        described = F.transform(lines, lambda x: F.struct(
-            F.xxhash64(x).alias("hash"), (_words(x) >= passage_words).alias("long")))
-        return bind(bind(described, ends), lambda end: F.transform(end, lambda e, k: bind(
-            F.when(k > 0, F.get(end, k - 1)).otherwise(0),
-            lambda start: F.array_join(F.slice(lines, start + 1, e - start), "\n"))))
+def _without(lines: Column, cuts: Column) -> Column:
+    """``lines`` without the stretches ``(start, end)`` in ``cuts``, which are sorted and apart."""
+    def kept(k: Column) -> Column:
+        start = F.when(k > 0, F.get(cuts, k - 1)["end"] + 1).otherwise(0)
+        end = F.when(k < F.size(cuts), F.get(cuts, k)["start"]).otherwise(F.size(lines))
+        return F.slice(lines, start + 1, end - start)
 
-    return bind(F.split(text, "\n"), cut)
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(cuts)), kept))
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                              text_column: str = "text", passage_words: int = 50,
-                             lines_per_chunk: int = 2, broadcast_rows: int = 2_000_000,
+                             broadcast_rows: int = 2_000_000,
                              count_column: str | None = "n_removed") -> DataFrame:
     """``docs`` with repeated passages cut from the text.
 
-    ``count_column`` names a column added for the number of chunks cut; None adds none.
+    ``count_column`` names a column added for the number of stretches cut; None adds none.
 
-    A passage is a run of neighbouring chunks that all occur in an earlier document too and hold
-    ``passage_words`` words or more together; shorter repeats such as licence lines stay. The
-    earliest copy, by id and position, keeps its text. A missing text stays missing, and rows
-    that repeat another row's id and text count as the same document.
+    A passage is a run of whole lines that an earlier document holds too, with ``passage_words``
+    words or more together; shorter repeats such as licence lines stay. The earliest copy, by id
+    and position, keeps its text. A missing text stays missing, and rows that repeat another
+    row's id and text count as the same document.
     """
     text = text_of(text_column)
     keyed = docs.withColumn("document key", F.xxhash64(F.col(id_column), text))
-    chunks = keyed.select(
+    lines = keyed.select(
         F.col(id_column).alias("id"), F.col("document key").alias("doc"),
-        F.posexplode(line_chunks(text, passage_words, lines_per_chunk)).alias("position", "chunk"),
-    ).withColumn("hash", F.xxhash64("chunk"))
-    shared = (chunks.groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+        F.posexplode(F.split(text, "\n")).alias("at", "line"),
+    ).select("id", "doc", "at", F.xxhash64("line").alias("hash"), _words(F.col("line")).alias("words"),
+             F.unhex(F.sha2("line", 256)).alias("digest"))
+    shared = (lines.groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
               .where("a != b").select("hash"))
-    copies = chunks.join(broadcast_if_small(shared, broadcast_rows), "hash")
-    first = copies.groupBy("hash", "chunk").agg(
-        F.min(F.struct("id", "doc", "position")).alias("first"))
-    later = (copies.join(first, ["hash", "chunk"])
-             .where("doc != first.doc or position != first.position")
-             .select("doc", "position", _words(F.regexp_replace("chunk", "\n", " ")).alias("words"))
-             .distinct())
-    in_order = Window.partitionBy("doc").orderBy("position")
-    run = later.withColumn("run", F.col("position") - F.row_number().over(in_order))
-    total = F.sum("words").over(Window.partitionBy("doc", "run"))
-    removed = (run.withColumn("total", total).where(F.col("total") >= passage_words)
+    copies = (lines.join(broadcast_if_small(shared, broadcast_rows), "hash").drop("hash")
+              .repartition("doc").distinct())
+    passages = _passages(copies, passage_words)
+    first = (passages.groupBy("passage").agg(
+        F.min(F.struct("id", "doc", "start", "end")).alias("first"),
+        F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("passage", "first"))
+    later = (passages.join(first, "passage").where("doc != first.doc or start > first.end")
+             .select("doc", "start", "end"))
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int")
+    removed = (later.withColumn("apart", apart)
+               .withColumn("cut", F.sum("apart").over(
+                   in_order.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("doc", "cut").agg(F.min("start").alias("start"), F.max("end").alias("end"))
                .groupBy(F.col("doc").alias("document key"))
-               .agg(F.collect_list("position").alias("removed positions")))
-    kept = F.array_join(F.filter(
-        line_chunks(text, passage_words, lines_per_chunk),
-        lambda _, i: ~F.array_contains("removed positions", i)), "\n")
-    cut = F.when(F.col("removed positions").isNull(), F.col(text_column)).otherwise(kept)
-    count = [F.coalesce(F.size("removed positions"), F.lit(0)).alias(count_column)
+               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed lines")))
+    kept = F.array_join(bind(F.split(text, "\n"),
+                             lambda all_lines: _without(all_lines, F.col("removed lines"))), "\n")
+    cut = F.when(F.col("removed lines").isNull(), F.col(text_column)).otherwise(kept)
+    count = [F.coalesce(F.size("removed lines"), F.lit(0)).alias(count_column)
              ] if count_column else []
     return keyed.join(removed, "document key", "left").select(
         *(cut.alias(name) if name == text_column else name for name in docs.columns), *count)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import chat, personal_data
 from revlens.llm.decontamination import benchmark_overlaps, without_benchmark_items
-from revlens.llm.line_chunks import line_chunks, remove_repeated_passages
+from revlens.llm.line_chunks import remove_repeated_passages
 from revlens.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents
 from revlens.llm.page_text import extract_main_text
 from revlens.llm.quality import score_quality, train_quality_model
@@ -19,11 +19,36 @@ def prose(seed, words=60):
     return " ".join(rng.choice("abcdefgh") + str(rng.randrange(90)) for _ in range(words))
 
 
-def test_chunks_join_to_the_text(spark):
+def without_repeats(texts, least):
+    """The texts without runs of lines of ``least`` words or more that an earlier text holds."""
+    lines = [text.split("\n") for text in texts]
+    left = []
+    for n, own in enumerate(lines):
+        gone = set()
+        for other in lines[:n]:
+            for i in range(len(own)):
+                for j in range(len(other)):
+                    k = 0
+                    while i + k < len(own) and j + k < len(other) and own[i + k] == other[j + k]:
+                        k += 1
+                    if sum(line.count(" ") + 1 for line in own[i:i + k]) >= least:
+                        gone.update(range(i, i + k))
+        left.append("\n".join(line for i, line in enumerate(own) if i not in gone))
+    return left
+
+
+def test_repeated_passages_go_whole(spark):
     texts = ["", "x", "\n\n", "a b\nc\n\nd", "\n".join(prose(i, i % 70 + 1) for i in range(40))]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string")
-    joined = rows.select("text", F.array_join(line_chunks(F.col("text"), 50, 2), "\n").alias("again"))
-    assert all(r.text == r.again for r in joined.collect())
+    rng = random.Random(5)
+    for n, (count, words) in enumerate([(2, 30), (3, 20), (5, 12), (6, 10), (4, 25), (7, 7), (1, 50)]):
+        passage = [prose(1000 * n + i, words) for i in range(count)]
+        for copy in range(3):
+            around = [[prose(rng.random(), rng.randrange(1, 40)) for _ in range(rng.randrange(4))]
+                      for _ in range(2)]
+            texts.append("\n".join([f"start {n} {copy}", *around[0], *passage, *around[1], "end"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == without_repeats(texts, 50)
 
 
 def test_only_later_copies_of_long_passages_go(spark):
@@ -33,8 +58,7 @@ def test_only_later_copies_of_long_passages_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("position", F.lit(1))
     found = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
     assert found[2] == "second\nlast"
-    assert found[4].startswith("own start") and found[4].endswith("own end")
-    assert len(found[4]) < 0.3 * len(lines)
+    assert found[4] == "own start\nown end"
     assert all(found[i] == text for i, text in rows if i not in (2, 4))
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
