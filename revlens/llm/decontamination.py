@@ -2,14 +2,15 @@
 
 A seed hashes the words under a fixed mask and skips the others, so it still matches when a
 skipped word was replaced. Every seed of every document is looked up among those of the items.
-A hit proves the words under its mask equal; the hits on one alignment of document and item
-together give the share of the item's words found there. Everything runs as DataFrame
-expressions.
+A hit proves the words under its mask equal; the hits on neighbouring alignments of document and
+item together give the share of the item's words found there, so words put in or left out do not
+hide an item. Items too short for a mask have one seed over all their words. Everything runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import bind, broadcast_if_small, text_of
@@ -44,31 +45,41 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     """``(<id_column>, document_key, item_id, overlap, matched_words)`` of documents with leaks.
 
     One row for every document and item that share at least ``min_overlap`` of the item's words
-    on one alignment, case and punctuation aside. Items shorter than every mask cannot match;
-    missing and empty texts match nothing; repeated rows give one result. ``document_key``
-    hashes id and text, for joins where ids repeat or are missing.
+    in one place, case and punctuation aside. A place may hold other words between those of the
+    item, at most as many at once as the item has. Items shorter than the longest mask match word
+    for word, however short; missing and empty texts match nothing; repeated rows give one result.
+    ``document_key`` hashes id and text, for joins where ids repeat or are missing.
     """
+    item = items.select(F.col(item_column).alias("item_id"), text_of(text_column).alias("text"),
+                        F.size(_word_hashes(text_of(text_column))).alias("item_words"))
+    spaced = len(masks)
+    short = item.where(F.col("item_words").between(1, max(mask[-1] for mask in masks)))
+    masks = (*masks, *(tuple(range(row["item_words"])) for row in
+                       short.select("item_words").distinct().orderBy("item_words").collect()))
     n = len(masks)
-    item = items.select(F.col(item_column).alias("item_id"), text_of(text_column).alias("text"))
+    offsets = F.array(*(F.array(*(F.lit(x) for x in mask)) for mask in masks))
+    whole = F.size(F.get(offsets, F.col("item_at") % n)) == F.col("item_words")
     item_seeds = item.select(
-        "item_id", F.size(_word_hashes(F.col("text"))).alias("item_words"),
+        "item_id", "item_words",
         F.posexplode(_seeds(F.col("text"), masks)).alias("item_at", "seed"),
-    ).where("seed is not null").distinct()
+    ).where(F.col("seed").isNotNull() & ((F.col("item_at") % n < spaced) | whole)).distinct()
     doc_seeds = docs.select(
         F.col(id_column).alias("id"), document_key(id_column, text_column).alias("document_key"),
         F.posexplode(_seeds(text_of(text_column), masks)).alias("doc_at", "seed"),
     ).where("seed is not null")
     hits = doc_seeds.join(broadcast_if_small(item_seeds, broadcast_rows), "seed")
-    offsets = F.array(*(F.array(*(F.lit(x) for x in mask)) for mask in masks))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         F.collect_set("item_at"),
         lambda p: F.transform(F.get(offsets, p % n),
                               lambda o: o + F.floor(p / n).cast("int"))))))
-    aligned = (hits.groupBy("id", "document_key", "item_id", "item_words",
-                            (F.col("doc_at") - F.col("item_at")).alias("shift"))
-               .agg(covered.alias("matched_words")))
-    return (aligned.groupBy("id", "document_key", "item_id", "item_words")
-            .agg(F.max("matched_words").alias("matched_words"))
+    pair = ["id", "document_key", "item_id", "item_words"]
+    by_shift = Window.partitionBy(*pair).orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(by_shift) > F.col("item_words") * n
+    placed = (hits.withColumn("shift", F.col("doc_at") - F.col("item_at"))
+              .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+              .withColumn("place", F.sum("apart").over(by_shift)))
+    return (placed.groupBy(*pair, "place").agg(covered.alias("matched_words"))
+            .groupBy(*pair).agg(F.max("matched_words").alias("matched_words"))
             .withColumn("overlap", F.col("matched_words") / F.col("item_words"))
             .where(F.col("overlap") >= min_overlap)
             .select(F.col("id").alias(id_column), "document_key", "item_id", "overlap",

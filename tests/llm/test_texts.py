@@ -80,6 +80,23 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert sorted(r.doc_id for r in left.collect()) == [12, 13, 14, 15]
 
 
+def test_short_items_and_items_with_other_words_between_leak(spark):
+    short, long = [prose(i, i) for i in range(1, 12)], prose(50, 45)
+    items = spark.createDataFrame([*enumerate(short), (50, long), (51, "")],
+                                  "item_id long, text string")
+    words = long.split()
+    rows = [(i, f"{'x ' * i}{text}? yes") for i, text in enumerate(short)]
+    rows += [(50, " ".join([*words[:15], "one", *words[15:30], "more", *words[30:]])),
+             (51, " ".join(words[:15] + ["far"] * 100 + words[15:30] + ["off"] * 100)),
+             (52, " ".join(short[7].split()[:-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.overlap for r in benchmark_overlaps(docs, items).collect()}
+    holds = {(d, i) for d, text in rows for i, item in enumerate(short)
+             if f" {item} " in f" {text} ".replace("?", "")}
+    assert set(found) == holds | {(50, 50)}
+    assert all(found[i, i] == 1.0 for i in range(len(short))) and found[50, 50] > 0.8
+
+
 def test_quality_and_toxicity_are_learned(spark):
     # Texts and labels are made up for this test.
     rows = []
