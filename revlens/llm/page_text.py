@@ -1,14 +1,18 @@
 """Main text of web pages, from flat text blocks and a decision tree.
 
 A page is cut into blocks at block-level tags. Each block is described by its words and link
-density, those of its neighbours, and whether it stands in an article or in a part named as
-navigation, advert, form, comments and the like. A decision tree learned from a small labelled
-table tells which blocks belong to the text.
+density, those of its neighbours, whether it stands in an article, and how surely in a part beside
+the text: navigation, adverts, forms, comments and the like. Names alone are weak evidence, since
+layouts put them on elements around the whole page, so a named part counts the less, the more of
+the page's words it holds. A decision tree learned from a small labelled table tells which blocks
+belong to the text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -50,6 +54,11 @@ LABELLED_BLOCKS = (
     (12, 0.9, 10, 0.9, 11, 0.9, 0, 0, 0), (25, 0.8, 12, 0.9, 8, 1.0, 0, 0, 0),
     (3, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0),
     (5, 0.0, 4, 0.0, 3, 0.0, 0, 0, 0), (6, 0.2, 5, 0.8, 4, 0.9, 0, 0, 0),
+    (90, 0.0, 8, 0.0, 110, 0.0, 0, 0.1, 1), (45, 0.1, 90, 0.0, 60, 0.0, 0, 0.05, 1),
+    (7, 0.0, 2, 1.0, 85, 0.0, 0, 0.1, 1), (18, 0.0, 35, 0.0, 2, 1.0, 0, 0.05, 1),
+    (3, 1.0, 2, 1.0, 2, 1.0, 0, 0.1, 0), (5, 0.9, 80, 0.0, 4, 1.0, 0, 0.05, 0),
+    (60, 0.0, 3, 0.0, 45, 0.0, 0, 0.3, 0), (90, 0.0, 4, 0.0, 70, 0.0, 0, 0.5, 0),
+    (25, 0.0, 40, 0.0, 3, 0.0, 0, 0.3, 0), (40, 0.0, 60, 0.0, 50, 0.0, 1, 0.3, 0),
 )
 
 _BLOCKS = frozenset(
@@ -58,22 +67,48 @@ _BLOCKS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split())
 _NO_TEXT = frozenset("script style title noscript template textarea select button svg iframe "
                      "object canvas audio video datalist".split())
-_EXTRA = frozenset("nav footer aside form menu dialog fieldset".split())
+#: Elements beside the text wherever they stand, and those that may also wrap a whole page.
+_EXTRA = frozenset("nav footer aside menu dialog".split())
+_FORMS = frozenset("form fieldset".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_EXTRA_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|"
+_BESIDE = re.compile(
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|"
     r"alert|popup|modal|overlay|sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|comments?|"
     r"disqus|replies|respond|shar(?:e|ing)|social|related|recommend\w*|newsletter|subscri\w+|"
-    r"signup|login|search|pagination|pager|toolbar|masthead|skip)(?=$|[\s_-])", re.IGNORECASE)
+    r"signup|login|search|pagination|pager|toolbar|masthead|skip)", re.IGNORECASE)
+#: Parts of names that say where or how something is shown, not what it is.
+_PLACED = re.compile(
+    r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|area|box|bars?|lists?|items?|"
+    r"wrap|wrapper|container|block|section|inner|outer|slot|unit|links?|buttons?|icons?|form|body|"
+    r"title|header|text|posts?|articles?|stories|thread|js|[a-z]?[0-9]*)", re.IGNORECASE)
+_HYPHENS = re.compile("[_-]+")
+
+
+@lru_cache(maxsize=4096)
+def _is_beside(name: str) -> bool:
+    """Whether the whole name tells of a part beside the text.
+
+    So "comment-list" does, but neither "has-sidebar" nor "related-work".
+    """
+    parts = _HYPHENS.split(name)
+    beside = [bool(_BESIDE.fullmatch(part)) for part in parts]
+    return any(beside) and all(known or _PLACED.fullmatch(part)
+                               for known, part in zip(beside, parts, strict=True))
 
 
 class _Blocks(HTMLParser):
-    """Collects ``[text parts, characters in links, in_article, in_extra]`` per block."""
+    """Collects ``[text parts, characters in links, in_article, part]`` per block.
+
+    ``part`` is 0 for a part beside the text, the number of the innermost part that only its name
+    or a form sets apart, or None. ``around`` has the part around each numbered one.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, int | None]] = []
+        self.around: list[int | None] = [None]
         self.silent: str | None = None
         self.links = 0
         self.fresh = True
@@ -90,15 +125,25 @@ class _Blocks(HTMLParser):
         elif tag in _BLOCKS:
             self.fresh, self.links = True, 0
             if tag not in _VOID and tag != "p":
-                _, article, extra = self.open[-1] if self.open else ("", False, False)
-                named = dict(attrs)
-                name = f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}"
-                hidden = "hidden" in named or "display:none" in (
-                    named.get("style") or "").replace(" ", "")
-                apart = (tag in _EXTRA or tag == "header" and not article or hidden
-                         or tag not in ("html", "body", "article", "main")
-                         and bool(_EXTRA_NAME.search(name)))
-                self.open.append((tag, article or tag in ("article", "main"), extra or apart))
+                self.open.append((tag, *self._place(tag, dict(attrs))))
+
+    def _place(self, tag: str, named: dict) -> tuple[bool, int | None]:
+        _, article, part = self.open[-1] if self.open else ("", False, None)
+        hidden = "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "")
+        if part == 0 or hidden or tag in _EXTRA or tag == "header" and not article:
+            return article or tag in ("article", "main"), 0
+        names = f"{named.get('class') or ''} {named.get('role') or ''}".split()
+        if tag not in _HEADINGS and not (article and tag == "section"):
+            names += (named.get("id") or "").split()
+        apart = tag in _FORMS or any(map(_is_beside, names))
+        if tag in ("article", "main"):
+            # Comments are articles too: in an outer article, or named as what they are.
+            inside = any(outer == "article" for outer, *_ in self.open)
+            return True, part if apart or inside else None
+        if apart and tag not in ("html", "body"):
+            self.around.append(part)
+            part = len(self.around) - 1
+        return article, part
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
@@ -116,8 +161,8 @@ class _Blocks(HTMLParser):
         if self.silent:
             return
         if self.fresh and not data.isspace():
-            _, article, extra = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append([[], 0, article, extra])
+            _, article, part = self.open[-1] if self.open else ("", False, None)
+            self.blocks.append([[], 0, article, part])
             self.fresh = False
         if not self.fresh:
             self.blocks[-1][0].append(data)
@@ -133,7 +178,14 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple]]:
     own = [(len(text.split()), min(1.0, block[1] / max(len(text), 1)))
            for text, block in zip(texts, parser.blocks, strict=True)]
     around = [(0, 0.0), *own, (0, 0.0)]
-    return texts, [(*around[i + 1], *around[i], *around[i + 2], int(block[2]), int(block[3]))
+    held = Counter()
+    for (words, _), block in zip(own, parser.blocks, strict=True):
+        held[block[3]] += words
+    total = max(sum(held.values()) - held[0], 1)
+    for part in range(len(parser.around) - 1, 0, -1):
+        held[parser.around[part]] += held[part]
+    extra = {part: 1 - n / total if part else int(part == 0) for part, n in held.items()}
+    return texts, [(*around[i + 1], *around[i], *around[i + 2], int(block[2]), extra[block[3]])
                    for i, block in enumerate(parser.blocks)]
 
 

@@ -209,3 +209,20 @@ def test_main_text_without_its_surroundings(spark, layout):
     found = {r.page_id: r for r in extract_main_text(pages).collect()}
     assert found[1].text == f"Title\n{a} & more text\n{b}"
     assert found[1].n_chars == len(found[1].text) and found[2].text == found[3].text == ""
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='site has-sidebar'><article>{text}</article>{side}</div>",
+    "<div class='content no-sidebar'><div>{text}</div></div>{side}",
+    "<div class='left-sidebar'><main>{text}</main>{side}</div>",
+    "<form id='search'><div class='widget'><article>{text}</article></div></form>{side}",
+    "<div class='sidebar'><div>{text}</div></div>{side}"])
+def test_names_around_and_inside_an_article_do_not_hide_it(spark, page):
+    a, b, c = prose(1, 80), prose(2, 70), prose(3, 50)
+    topic = "notices" if "<article>" in page or "<main>" in page else "after-sales"
+    text = (f"<h1>Title</h1><p>{a}</p><section id='side-effects'><h2 id='related-work'>Effects</h2>"
+            f"<p>{b}</p></section><section id='{topic}'><p>{c}</p></section>")
+    side = ("<nav><a href='/'>Home</a></nav><div id='comments' class='comment-list'>"
+            f"<article class='comment'><p>{prose(4, 30)}</p></article></div>")
+    pages = spark.createDataFrame([(1, page.format(text=text, side=side))], "page_id int, html string")
+    assert extract_main_text(pages).first().text.split("\n") == ["Title", a, "Effects", b, c]
