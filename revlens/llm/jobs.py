@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from revlens.llm import (
     decontamination,
+    licences,
     line_chunks,
     near_duplicates,
     packing,
     page_text,
+    periodic_runs,
     personal_data,
     quality,
     toxicity,
     vectors,
+    whitening,
 )
 from revlens.llm.tables import read_table
 
@@ -84,3 +87,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return page_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licences.licence_summary(licences.find_licences(read_table(spark, folder, "documents")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest 32 whitened components of every usable embedding, one row each."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whitening.component_rows(whitening.whiten_embeddings(vectors))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The most repetitive run of every document, with digests of all runs and the collapsed text."""
+    return periodic_runs.run_digests(periodic_runs.collapse_runs(docs.select("doc_id", "text")))
