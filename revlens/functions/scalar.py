@@ -12,10 +12,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space as the cleaning rules understand it (space, tab, line breaks).
-_OUTER_SPACE = r"^\s+|\s+$"
-_FULL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+# Surrounding white space as the cleaning rules understand it: all that Unicode calls so.
+_OUTER_SPACE = r"(?U)^\s+|\s+\z"
+_FULL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:
@@ -28,7 +28,7 @@ def split_text(c, sep: str = ",") -> Column:
 
 
 def strip_text(c) -> Column:
-    """Remove surrounding white space (not only blanks, also tabs and line breaks)."""
+    """Remove surrounding white space (also tabs, line breaks and no-break spaces)."""
     return F.regexp_replace(_col(c), _OUTER_SPACE, "")
 
 

@@ -9,7 +9,9 @@ questions were first asked with.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,16 @@ from revlens.plans import (
     activity,
     annotate,
     business,
+    current_tables,
     insights,
+    network,
     prepare,
+    reach,
     reports,
     sentiment,
+    star_schema,
+    text_sentiment,
+    top_up,
     warehouse_jobs,
 )
 from revlens.schemas import (
@@ -30,13 +38,21 @@ from revlens.schemas import (
     BUSINESS_COLUMNS,
     DECIMAL_LIMITS,
     PREPARED_BUSINESS,
-    WAREHOUSE_REVIEWS,
+    PREPARED_CATEGORIES,
+    PREPARED_REVIEWS,
+    PREPARED_USERS,
     WIDTH_LIMITS,
 )
 from revlens.session import new_run_folder
 from revlens.sources import landing
 from revlens.sources.exports import Exports
-from revlens.sources.files import read_csv_by_key, read_json_lines, write_csv_by_key, write_json
+from revlens.sources.files import (
+    BY_KEY_OPTIONS,
+    read_csv_by_key,
+    write_csv_by_key,
+    write_json,
+)
+from revlens.sources.versions import changed_rows, publish, publish_rows
 from revlens.sources.warehouse import read_jdbc, write_jdbc
 
 
@@ -280,10 +296,11 @@ def annotate_ranked_businesses_job(spark: SparkSession, root: str, start: int =
 
 
 def export_annotations_by_business_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write all annotations as one CSV folder per business, in place of earlier ones."""
     ex = Exports(spark, root)
-    out = new_run_folder(spark, "annotations-by-business")
-    write_csv_by_key(annotate.annotate(ex.reviews, ex.lexicon), out, "business_id")
-    return read_csv_by_key(spark, out, ANNOTATIONS)
+    rows = annotate.annotate(ex.reviews, ex.lexicon)
+    return publish(spark, "annotations.by_business", ANNOTATIONS,
+                   partial(write_csv_by_key, rows, key="business_id"), "csv", BY_KEY_OPTIONS)
 
 
 # Landing folder ingest ----------------------------------------------------------------------
@@ -404,16 +421,29 @@ def domain_violations_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Loading routes ------------------------------------------------------------------------------
 
-def prepare_dataset_job(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the three exports into four JSON-lines tables; returns the restaurants written."""
+def prepare_dataset_job(spark: SparkSession, root: str, database: str = "prepared") -> DataFrame:
+    """Clean the three exports into four JSON-lines tables; returns the restaurants written.
+
+    Each run replaces the tables of the one before.
+    """
     ex = Exports(spark, root)
-    out = new_run_folder(spark, "prepared")
-    rest = _restaurants(ex)
-    write_json(rest, f"{out}/business")
-    write_json(_categories(ex), f"{out}/categories")
-    write_json(_reviews(ex), f"{out}/reviews")
-    write_json(_users(ex), f"{out}/users")
-    return read_json_lines(spark, f"{out}/business", PREPARED_BUSINESS)
+    tables = {"categories": (_categories(ex), PREPARED_CATEGORIES),
+              "reviews": (_reviews(ex), PREPARED_REVIEWS), "users": (_users(ex), PREPARED_USERS),
+              "business": (_restaurants(ex), PREPARED_BUSINESS)}
+    published = {name: publish(spark, f"{database}.{name}", schema, partial(write_json, rows), "json")
+                 for name, (rows, schema) in tables.items()}
+    return published["business"]
+
+
+def publish_dataset_job(spark: SparkSession, root: str, database: str = "published") -> DataFrame:
+    """Publish the prepared tables, then the rows landed since; returns the changed restaurants."""
+    ex = Exports(spark, root)
+    first = {"users": _users(ex), "reviews": _reviews(ex), "business": _restaurants(ex)}
+    schemas = {"users": PREPARED_USERS, "reviews": PREPARED_REVIEWS, "business": PREPARED_BUSINESS}
+    landed = current_tables.merge_landed_tables(ex.landing, f"landed_{uuid.uuid4().hex[:10]}")
+    versions = [{name: publish_rows(tables[name], f"{database}.{name}", schema)
+                 for name, schema in schemas.items()} for tables in (first, landed)]
+    return changed_rows(*(version["business"] for version in versions), "business_id")
 
 
 def _regional(spark: SparkSession, root: str, state: str = "MA"):
@@ -449,15 +479,18 @@ def etl_typed_users_job(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_jobs.etl_typed_users(Exports(spark, root).users)
 
 
-def catalog_etl_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cast and write the five flows; returns the typed reviews as written."""
+def catalog_etl_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Cast the five flows and append them to warehouse tables; returns the typed reviews.
+
+    Without a name a new database is made.
+    """
     ex = Exports(spark, root)
-    out = new_run_folder(spark, "catalog-etl")
+    db = database or f"etl_{uuid.uuid4().hex[:10]}"
     flows = {"business": ex.business, "users": ex.users, "reviews": ex.reviews,
              "categories": _categories(ex),
              "annotations": _route(spark, root, "annotations")}
-    warehouse_jobs.catalog_etl(flows, out)
-    return spark.read.schema(WAREHOUSE_REVIEWS).parquet(f"{out}/reviews")
+    warehouse_jobs.catalog_etl(flows, db, new_run_folder(spark, db))
+    return spark.table(f"`{db}`.reviews")
 
 
 def append_reviews_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
@@ -475,6 +508,20 @@ def load_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_jobs.load_warehouse(spark, tables, db, new_run_folder(spark, db))
 
 
+def top_up_warehouse_job(spark: SparkSession, root: str, state: str = "MA") -> DataFrame:
+    """Load one state's tables, then all tables into the same warehouse; returns the second load."""
+    ex = Exports(spark, root)
+    tables = {"business": _restaurants(ex),
+              "categories": prepare.restaurant_categories(ex.business, with_position=True),
+              "users": _users(ex), "reviews": _reviews(ex)}
+    regional = warehouse_jobs.regional_subset(tables["business"], tables["categories"],
+                                              tables["reviews"], tables["users"], state)
+    db = f"warehouse_{uuid.uuid4().hex[:10]}"
+    location = new_run_folder(spark, db)
+    top_up.top_up_warehouse(spark, regional, db, location)
+    return top_up.top_up_warehouse(spark, tables, db, location)
+
+
 def bulk_copy_csv_job(spark: SparkSession, root: str) -> DataFrame:
     db = f"bulk_{uuid.uuid4().hex[:10]}"
     folder = new_run_folder(spark, db)
@@ -631,3 +678,34 @@ def export_regional_texts_job(spark: SparkSession, root: str, state: str = "MA")
     reviews = prepare.dedup_reviews(ex.reviews.join(chosen, "business_id", "left_semi")
                                     .select(*ex.reviews.columns))
     return reports.export_texts(reviews, new_run_folder(spark, f"review-texts-{state}"))
+
+
+def build_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dimensions with generated keys and a fact table; returns the facts."""
+    ex = Exports(spark, root)
+    days = activity.date_dimension(_reviews(ex, "review_ts"), ex.holidays)
+    return star_schema.build_star_schema(_restaurants(ex), _users(ex), days, _reviews(ex),
+                                         f"star_{uuid.uuid4().hex[:10]}")
+
+
+def active_reviewers_job(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    ex = Exports(spark, root)
+    table = f"reach_{uuid.uuid4().hex[:10]}.reviewers"
+    summaries = reach.add_reviews(_reviews(ex, "business_id", "user_id", "review_ts"),
+                                  _restaurants(ex), table)
+    return reach.active_reviewers(summaries, months)
+
+
+def reviewer_influence_job(spark: SparkSession, root: str) -> DataFrame:
+    return network.reviewer_influence(Exports(spark, root).users.select("user_id", "friends"))
+
+
+def learn_review_sentiment_job(spark: SparkSession, root: str,
+                               start: str = "2020-01-01") -> DataFrame:
+    """Learn from reviews before ``start``, save the model, and apply it to the later ones."""
+    reviews = text_sentiment.dated_texts(Exports(spark, root).reviews)
+    day = F.lit(start).cast("timestamp_ntz")
+    folder = f"{new_run_folder(spark, 'review-sentiment')}/model"
+    text_sentiment.learn_sentiment(reviews.where(F.col("review_ts") < day)).save(folder)
+    return text_sentiment.contradicting_reviews(reviews.where(F.col("review_ts") >= day),
+                                                PipelineModel.load(folder))

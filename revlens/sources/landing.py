@@ -14,6 +14,7 @@ Parsing is row-local (no shuffle); a whole scan of the lines feeds all five rout
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +25,15 @@ from revlens.schemas import COMPLIMENTS
 # One CSV field after its leading separator: quoted segments (to the closing quote, or to the
 # end of the line when unclosed) and plain characters. The quantifiers never give back what they
 # took, so a field of any length needs no deep recursion.
-FIELD = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|$))*+)'
-_QUOTED = r'"((?:[^"]++|"")*+)(?:"|$)'
+FIELD = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|\z))*+)'
+_QUOTED = r'"((?:[^"]++|"")*+)(?:"|\z)'
 
-# Patterns a non-empty typed field must match before its cast.
+# Patterns a non-empty typed field must match before its cast. ``\z`` is the very end of the value,
+# where ``$`` would also match before a final line break.
 TYPE_PATTERNS = {
-    "int": r"^-?[0-9]+$",
-    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$",
-    "time": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    "int": r"^-?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z",
+    "time": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z",
 }
 SPARK_TYPES = {"string": "string", "int": "int", "double": "double", "time": "timestamp_ntz"}
 
@@ -93,7 +95,8 @@ def typed_value(value: Column, kind: str) -> Column:
     return value.try_cast(SPARK_TYPES[kind]) if kind != "string" else value
 
 
-def _field_ok(value: Column, kind: str) -> Column:
+def field_ok(value: Column, kind: str) -> Column:
+    """Whether a value is missing or reads as ``kind``."""
     if kind == "string":
         return F.lit(True)
     return value.isNull() | (value.rlike(TYPE_PATTERNS[kind]) & typed_value(value, kind).isNotNull())
@@ -107,14 +110,14 @@ def _route_case(routes, fn) -> Column:
     return expr
 
 
-def parse_lines(lines: DataFrame, routes=ROUTES) -> DataFrame:
+def parse_lines(lines: DataFrame, routes=ROUTES,
+                keep: Sequence[str] = ("file_path", "file_name", "offset", "body")) -> DataFrame:
     """Route and split landing lines; adds target, status and the decoded field values.
 
     The split and the status are each computed inside a one-row generator: filters on the
     status (quarantine, accepted rows) cannot be pushed below a generator, so the regular
     expressions run once per line instead of once per reference.
     """
-    keep = ["file_path", "file_name", "offset", "body"]
     routed = lines.where(F.col("file_name").isin([r.file_name for r in routes]))
     line = F.regexp_replace("body", r"\r\z", "")
     split = routed.select(*keep, F.inline(F.array(F.struct(
@@ -123,10 +126,10 @@ def parse_lines(lines: DataFrame, routes=ROUTES) -> DataFrame:
     def accepted(r: Route) -> Column:
         ok = F.size("values") == len(r.fields)
         for i, (_, kind) in enumerate(r.fields):
-            ok = ok & _field_ok(F.get(F.col("values"), i), kind)
+            ok = ok & field_ok(F.get(F.col("values"), i), kind)
         return ok
 
-    blank = F.col("_line").rlike(r"^\s*$")
+    blank = F.col("_line").rlike(r"^\s*\z")
     is_header = F.col("_line") == _route_case(routes, lambda r: F.lit(r.header))
     status = (F.when(blank | is_header, F.lit("skip"))
               .when(_route_case(routes, accepted), F.lit("accept"))
@@ -137,12 +140,13 @@ def parse_lines(lines: DataFrame, routes=ROUTES) -> DataFrame:
         *keep, "target", "status", "values")
 
 
-def route_rows(parsed: DataFrame, target: str) -> DataFrame:
-    """Typed accepted rows of one route (no trimming, no deduplication)."""
+def route_rows(parsed: DataFrame, target: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed accepted rows of one route (no trimming, no deduplication), after ``keep`` columns."""
     r = ROUTES_BY_TARGET[target]
     cols = [typed_value(F.get(F.col("values"), i), kind).alias(name)
             for i, (name, kind) in enumerate(r.fields) if name]
-    return parsed.where((F.col("target") == target) & (F.col("status") == "accept")).select(*cols)
+    return parsed.where((F.col("target") == target) & (F.col("status") == "accept")
+                        ).select(*keep, *cols)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -176,7 +180,8 @@ def _duck_ok(i: int, kind: str) -> str:
             f"AND TRY_CAST({v} AS {_DUCK_TYPES[kind]}) IS NOT NULL))")
 
 
-def _duck_parsed(routes=ROUTES) -> str:
+def parsed_sql(routes=ROUTES) -> str:
+    """WITH clause of ``parsed``: routed lines with their fields ``v``, target and status."""
     names = ", ".join(f"'{r.file_name}'" for r in routes)
     header = " ".join(f"WHEN '{r.file_name}' THEN '{r.header}'" for r in routes)
     target = " ".join(f"WHEN '{r.file_name}' THEN '{r.target}'" for r in routes)
@@ -208,7 +213,7 @@ def _duck_route(target: str) -> str:
     cols = ", ".join(
         (f"TRY_CAST(v[{i + 1}] AS {_DUCK_TYPES[k]})" if k != "string" else f"v[{i + 1}]")
         + f" AS {name}" for i, (name, k) in enumerate(r.fields) if name)
-    return (_duck_parsed() + f"\nSELECT {cols} FROM parsed "
+    return (parsed_sql() + f"\nSELECT {cols} FROM parsed "
             f"WHERE target = '{target}' AND status = 'accept'")
 
 
@@ -217,9 +222,9 @@ INGEST_REVIEW_LINES_SQL = _duck_route("reviews")
 INGEST_USER_LINES_SQL = _duck_route("users")
 INGEST_CATEGORY_LINES_SQL = _duck_route("categories")
 INGEST_ANNOTATION_LINES_SQL = _duck_route("annotations")
-INGEST_REJECTS_SQL = _duck_parsed() + """
+INGEST_REJECTS_SQL = parsed_sql() + """
 SELECT file_path, file_name, "offset", body FROM parsed WHERE status = 'reject'"""
-INGEST_FOLDER_SQL = _duck_parsed() + """,
+INGEST_FOLDER_SQL = parsed_sql() + """,
 t(target) AS (VALUES ('business'), ('reviews'), ('users'), ('categories'), ('annotations'))
 SELECT t.target, count(*) FILTER (WHERE p.status = 'accept') AS accepted,
        count(*) FILTER (WHERE p.status = 'reject') AS rejected
@@ -227,6 +232,6 @@ FROM t LEFT JOIN parsed p ON p.target = t.target GROUP BY t.target"""
 INGESTED_USER_KEY_VIOLATIONS_SQL = "WITH u AS (" + INGEST_USER_LINES_SQL + """)
 SELECT user_id, count(*) AS copies FROM u GROUP BY user_id
 HAVING count(*) > 1 OR user_id IS NULL"""
-LOADED_FILES_SQL = _duck_parsed() + """
+LOADED_FILES_SQL = parsed_sql() + """
 SELECT file_path, file_name, count(*) FILTER (WHERE status = 'accept') AS loaded
 FROM parsed GROUP BY file_path, file_name"""

@@ -4,41 +4,27 @@ import uuid
 
 from revlens.plans import jobs, prepare, warehouse_jobs
 from revlens.schemas import PREPARED_REVIEWS, PREPARED_USERS
-from revlens.session import output_root
 from revlens.sources.exports import Exports
-
-
-def _newest(spark, prefix):
-    root = output_root(spark)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [s.getPath().toString() for s in fs.listStatus(path)
-             if s.getPath().getName().startswith(prefix)]
-    return sorted(found, key=lambda p: fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(p))
-                  .getModificationTime())[-1]
+from tests.conftest import rows_of
 
 
 def test_prepare_dataset_writes_all_four_tables(spark, small):
-    rest = jobs.prepare_dataset_job(spark, small)
-    folder = _newest(spark, "prepared-")
+    db = f"prepared_{uuid.uuid4().hex[:8]}"
+    rest = jobs.prepare_dataset_job(spark, small, db)
     ex = Exports(spark, small)
     assert rest.count() == prepare.restaurants(ex.business).count()
-    cats = spark.read.json(f"{folder}/categories")
-    assert cats.count() == prepare.restaurant_categories(ex.business).count()
-    revs = spark.read.schema(PREPARED_REVIEWS).json(f"{folder}/reviews")
-    assert revs.count() == jobs.restaurant_reviews_job(spark, small).count()
-    users = spark.read.schema(PREPARED_USERS).json(f"{folder}/users")
-    assert users.count() == ex.users.count()
+    assert rows_of(spark.table(f"{db}.categories")) == rows_of(prepare.restaurant_categories(ex.business))
+    assert rows_of(spark.table(f"{db}.reviews")) == rows_of(jobs.restaurant_reviews_job(spark, small))
+    assert rows_of(spark.table(f"{db}.users")) == rows_of(prepare.users(ex.users))
 
 
-def test_catalog_etl_writes_five_flows(spark, small):
-    jobs.catalog_etl_job(spark, small)
-    folder = _newest(spark, "catalog-etl-")
+def test_catalog_etl_appends_five_flows(spark, small):
+    db = f"etl_{uuid.uuid4().hex[:8]}"
+    once = jobs.catalog_etl_job(spark, small, db).count()
+    assert jobs.catalog_etl_job(spark, small, db).count() == 2 * once
     for flow in ("business", "users", "reviews", "categories", "annotations"):
-        assert spark.read.parquet(f"{folder}/{flow}").columns
-    assert spark.read.parquet(f"{folder}/users").schema["average_stars"].dataType.simpleString() \
-        == "decimal(3,2)"
+        assert spark.table(f"{db}.{flow}").columns
+    assert dict(spark.table(f"{db}.users").dtypes)["average_stars"] == "decimal(3,2)"
 
 
 def test_checked_load_skips_bad_keys_and_orphans(spark, tmp_path):
