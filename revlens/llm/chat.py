@@ -17,7 +17,7 @@ HEADER, COLON, END = "### ", ": ", "</turn>\n"
 
 
 def _escape(content: Column) -> Column:
-    """Content in which no control string is left: a backslash breaks up each of them."""
+    """Content with a backslash before or inside each control string, which ends its effect."""
     safe = F.replace(content, F.lit("\\"), F.lit("\\\\"))
     for control, broken in (("###", "\\###"), ("</turn>", "<\\/turn>"), (": ", ":\\ ")):
         safe = F.replace(safe, F.lit(control), F.lit(broken))

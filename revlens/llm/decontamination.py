@@ -10,10 +10,12 @@ DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import bind, broadcast_if_small, text_of
+from revlens.llm.tables import bind, broadcast_if_small, text_of, with_row
 
 #: Positions that each seed reads, counted from its first word.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 9), (0, 1, 4, 6, 7, 10))
@@ -90,10 +92,40 @@ def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column
     return F.xxhash64(F.col(id_column), text_of(text_column))
 
 
+def telling_items(docs: DataFrame, items: DataFrame, item_column: str = "item_id",
+                  text_column: str = "text", short_words: int = 10,
+                  chance: float = 0.01, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``(item_id)`` of the items that texts are unlikely to hold by chance.
+
+    Items of up to ``short_words`` words must be rare: with the words of ``docs`` in random order,
+    fewer than ``chance`` places in all would hold the item. So a single word never tells,
+    nor do a few common ones. Longer items always tell.
+    """
+    sized = items.select(F.col(item_column).alias("item_id"),
+                         _word_hashes(text_of(text_column)).alias("words"))
+    short = sized.where(F.size("words") <= short_words)
+    long = sized.where(F.size("words") > short_words).select("item_id")
+    if short.isEmpty():
+        return long
+    words = short.select("item_id", F.explode("words").alias("word"))
+    hashes = docs.select(_word_hashes(text_of(text_column)).alias("words"))
+    counts = (hashes.select(F.explode("words").alias("word"))
+              .join(broadcast_if_small(words.select("word").distinct(), broadcast_rows), "word")
+              .groupBy("word").count())
+    total = hashes.agg(F.sum(F.size("words"))).first()[0] or 1
+    rare = (words.join(counts, "word", "left").groupBy("item_id")
+            .agg(F.sum(F.log2(total / F.coalesce("count", F.lit(1)))).alias("bits"))
+            .where(F.col("bits") > math.log2(total / chance)))
+    return long.unionByName(rare.select("item_id"))
+
+
 def without_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
-                            text_column: str = "text", **settings) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = benchmark_overlaps(docs, items, id_column, text_column=text_column, **settings)
+                            item_column: str = "item_id", text_column: str = "text",
+                            **settings) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, :func:`telling_items` only."""
+    telling = telling_items(docs, items, item_column, text_column)
+    chosen = items.join(telling, items[item_column].eqNullSafe(telling["item_id"]), "left_semi")
+    found = benchmark_overlaps(docs, chosen, id_column, item_column, text_column, **settings)
     leaks = found.select(F.col("document_key").alias("document key")).distinct()
-    return (docs.withColumn("document key", document_key(id_column, text_column))
-            .join(leaks, "document key", "left_anti").select(*docs.columns))
+    return (with_row(docs, document_key(id_column, text_column).alias("document key"))
+            .join(leaks, "document key", "left_anti").select("row.*"))

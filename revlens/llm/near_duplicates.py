@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from revlens.llm import bag_minhash
 from revlens.llm.components import connected_components
-from revlens.llm.tables import text_of
+from revlens.llm.tables import text_of, with_row
 from revlens.session import cut_lineage
 
 _WORDS_AT_ONCE = 500_000
+#: White space between words: all characters that Unicode or Python count as such.
+_SPACE = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -61,10 +63,10 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column:
     key = F.md5(F.concat_ws(":", F.col(id_column).cast("string"), F.col("digest")))
     stay = (near_duplicate_groups(docs, id_column, text_column, **settings).where("kept")
             .select(key.alias("row key")).distinct())
-    marked = docs.withColumn("row key", F.md5(F.concat_ws(
-        ":", F.col(id_column).cast("string"), F.md5(text_of(text_column)))))
+    marked = with_row(docs, F.md5(F.concat_ws(
+        ":", F.col(id_column).cast("string"), F.md5(text_of(text_column)))).alias("row key"))
     return (marked.join(stay, "row key", "left_semi").dropDuplicates(["row key"])
-            .select(*docs.columns))
+            .select("row.*"))
 
 
 def _signed_nodes(rows: DataFrame, shingle: int, band_count: int, band_rows: int) -> DataFrame:
@@ -100,7 +102,9 @@ def _signed_nodes(rows: DataFrame, shingle: int, band_count: int, band_rows: int
 
 
 def _words(text):
-    return F.split(F.trim(text), r"\s+")
+    """Words as ``str.split`` finds them; a text without any has one empty word."""
+    words = F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
+    return F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
 
 
 def _verified_links(rows: DataFrame, nodes: DataFrame, threshold: float, shingle: int,
@@ -166,7 +170,7 @@ def _comparison(threshold: float, shingle: int):
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("outside", ascending=False).drop_duplicates("node")
         block = block.reset_index(drop=True)
-        words = [text.strip().split() for text in block["text"]]
+        words = [text.split() for text in block["text"]]
         lengths = np.array([max(len(w), 1) for w in words])
         hashed = pd.util.hash_array(
             np.array([x for w in words for x in (w or [""])], dtype=object))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,22 @@ SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 #: How the tokenizer's vocabulary expects text to be split before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: The tokenizer takes time and stack for every run of characters that it can't split, so longer
+#: ones are cut for it.
+_RUN = 1000
+_ONE_KIND = re.compile(rf"\s{{{_RUN}}}|[^\W\d_]{{{_RUN}}}|\d{{{_RUN}}}|(?:_|[^\w\s]){{{_RUN}}}")
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Tokens of a text of any length; decoded, they give the same text.
+
+    A run of over 2,000 blanks, letters, digits or other marks is cut at least that often.
+    """
+    cuts = [at + _RUN for at in range(0, len(text), _RUN) if _ONE_KIND.match(text, at)]
+    return np.concatenate([np.array(encoding.encode_ordinary(text[start:end]), np.int32)
+                           for start, end in pairwise(sorted({0, *cuts, len(text)}))]
+                          or [np.empty(0, np.int32)])
+
 
 def best_fit(sizes: list[int], capacities: tuple[int, ...]) -> list[tuple[int, list[int]]]:
     """Sequences as ``(length, indices of pieces)``; no piece may exceed the largest length."""
@@ -70,7 +88,7 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``sequence_id``, ``capacity``, ``n_tokens``, ``pieces`` (document, first token in it, tokens)
     and ``tokens``, the pieces' token ids one after the other; ids beyond ``n_tokens`` up to
     ``capacity`` are padding and not stored. Each document ends with an end-of-text token, so
-    missing and empty texts take one token. Each task packs its own rows, ``window_tokens`` at
+    missing and empty texts take one token, and a long text takes several pieces. Each task packs its own rows, ``window_tokens`` at
     a time, so nothing is shuffled and memory stays bounded.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
@@ -116,8 +134,7 @@ def _windows(batches, encoding, end_of_text: int, longest: int, window_tokens: i
     ids, starts, tokens, total = [], [], [], 0
     for batch in batches:
         for row, text in enumerate(batch.column(1)):
-            encoded = np.append(encoding.encode_ordinary(text.as_py() or ""),
-                                end_of_text).astype(np.int32)
+            encoded = np.append(encode(encoding, text.as_py() or ""), np.int32(end_of_text))
             for start in range(0, len(encoded), longest):
                 ids.append(batch.column(0).slice(row, 1))
                 starts.append(start)

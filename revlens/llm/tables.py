@@ -15,6 +15,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def with_row(df: DataFrame, *more: Column) -> DataFrame:
+    """``df`` packed into one column, ``row``, so that no name clashes with those of ``more``."""
+    return df.select(F.struct(*(df[f"`{name}`"] for name in df.columns)).alias("row"), *more)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else as it is.
 

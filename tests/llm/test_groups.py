@@ -56,13 +56,21 @@ def test_one_row_stays_whatever_the_columns_are_called(spark):
     docs = spark.createDataFrame(
         [(1, "a b c d e f", "x", 1.0), (1, "a b c d e f", "x", 1.0), (2, "a b c d e f", "y", 2.0),
          (3, "other", "z", 3.0), (None, "no id", "n", 4.0)],
-        "doc_id long, text string, digest string, node double")
+        "doc_id long, text string, digest string, `row key` double")
     stay = keep_one_per_group(docs)
     assert stay.columns == docs.columns
     assert sorted(r.digest for r in stay.collect()) == ["n", "x", "z"]
     assert keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_outer_and_unusual_white_space_does_not_matter(spark):
+    texts = ["hello there", "\nhello there", "hello\u00a0there \u3000", "hello there\r\n", " ", "",
+             "\u2003", "hello"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
+    assert [found[i] for i in range(8)] == [0, 0, 0, 0, 4, 4, 4, 7]
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(70, 71)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.llm import chat, personal_data
 from revlens.llm.decontamination import benchmark_overlaps, without_benchmark_items
 from revlens.llm.line_chunks import remove_repeated_passages
-from revlens.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents
+from revlens.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents, read_ranks
 from revlens.llm.page_text import extract_main_text
 from revlens.llm.quality import score_quality, train_quality_model
 from revlens.llm.toxicity import score_toxicity, train_toxicity_chain
@@ -97,6 +97,18 @@ def test_short_items_and_items_with_other_words_between_leak(spark):
     assert all(found[i, i] == 1.0 for i in range(len(short))) and found[50, 50] > 0.8
 
 
+def test_single_and_common_words_remove_nothing(spark):
+    rows = [(i, f"the cat and the dog {prose(i, 40)}", "x") for i in range(60)]
+    rare = " ".join(prose(70, 7).split())
+    docs = spark.createDataFrame(rows + [(99, f"a {rare} b", "x")],
+                                 "doc_id long, text string, `document key` string")
+    items = spark.createDataFrame([(1, "The"), (2, "and the"), (3, rare), (None, "cat")],
+                                  "item_id long, text string")
+    left = without_benchmark_items(docs, items)
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == list(range(60))
+
+
 def test_quality_and_toxicity_are_learned(spark):
     # Texts and labels are made up for this test.
     rows = []
@@ -141,6 +153,26 @@ def test_every_token_is_packed_once(spark):
     assert len({r.sequence_id for r in packed}) == len(packed)
 
 
+def test_endless_runs_are_packed_and_decode_unchanged(spark):
+    size = 10_000_000
+    texts = [" " * size, "a" * size, "a\u0301-" * 5 + "." * size, "1" * size, "\n " * 2000 + "x"]
+    docs = spark.createDataFrame([(i, i) for i in range(len(texts))], "doc_id long, kind long")
+    runs = F.when(F.col("kind") < 4, F.concat(
+        F.when(F.col("kind") == 2, "a\u0301-" * 5).otherwise(""), F.repeat(
+            F.element_at(F.array(*map(F.lit, " a.1")), F.least(F.col("kind") + 1, F.lit(4)).cast("int")),
+            size))).otherwise(texts[4])
+    packed = pack_documents(docs.withColumn("text", runs)).select(
+        F.posexplode("pieces").alias("at", "piece"), "pieces", "tokens")
+    start = F.aggregate(F.slice("pieces", 1, F.col("at")), F.lit(0), lambda n, p: n + p["n_tokens"])
+    pieces = packed.select("piece.doc_id", "piece.start", F.slice(
+        "tokens", start + 1, F.col("piece.n_tokens")).alias("tokens")).toPandas()
+    words = {rank: token for token, rank in read_ranks().items()}
+    for i, text in enumerate(texts):
+        own = pieces[pieces.doc_id == i].sort_values("start")
+        tokens = [t for part in own["tokens"] for t in part]
+        assert b"".join(map(words.__getitem__, tokens[:-1])).decode() == text
+
+
 def test_best_fit_fills_and_shrinks_sequences():
     assert best_fit([], (4, 8)) == []
     assert sorted(c for c, _ in best_fit([8, 5, 3, 2, 1, 1], (4, 8))) == [4, 8, 8]
