@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -52,8 +53,10 @@ LABELLED_BLOCKS = (
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (4, 1.0, 3, 1.0, 70, 0.0, 0, 0, 0),
     (3, 0.9, 80, 0.0, 2, 1.0, 0, 0, 0), (6, 0.8, 4, 1.0, 5, 0.9, 0, 0, 0),
     (12, 0.9, 10, 0.9, 11, 0.9, 0, 0, 0), (25, 0.8, 12, 0.9, 8, 1.0, 0, 0, 0),
-    (3, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0),
-    (5, 0.0, 4, 0.0, 3, 0.0, 0, 0, 0), (6, 0.2, 5, 0.8, 4, 0.9, 0, 0, 0),
+    (3, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (6, 0.2, 5, 0.8, 4, 0.9, 0, 0, 0),
+    (3, 0.0, 45, 0.0, 0, 0.0, 0, 0, 1), (3, 0.0, 60, 0.0, 2, 1.0, 0, 0, 1),
+    (5, 0.0, 4, 0.0, 3, 0.0, 0, 0, 1), (2, 0.0, 0, 0.0, 3, 0.0, 0, 0, 1),
+    (4, 0.0, 1, 1.0, 2, 0.0, 0, 0, 1), (6, 0.0, 3, 0.0, 2, 0.0, 0, 0, 1),
     (90, 0.0, 8, 0.0, 110, 0.0, 0, 0.1, 1), (45, 0.1, 90, 0.0, 60, 0.0, 0, 0.05, 1),
     (7, 0.0, 2, 1.0, 85, 0.0, 0, 0.1, 1), (18, 0.0, 35, 0.0, 2, 1.0, 0, 0.05, 1),
     (3, 1.0, 2, 1.0, 2, 1.0, 0, 0.1, 0), (5, 0.9, 80, 0.0, 4, 1.0, 0, 0.05, 0),
@@ -65,8 +68,10 @@ _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split())
-_NO_TEXT = frozenset("script style title noscript template textarea select button svg iframe "
-                     "object canvas audio video datalist".split())
+#: Elements without page text: those that hold raw text up to their end tag, and others.
+_RAW = frozenset("script style title textarea iframe".split())
+_NO_TEXT = _RAW | frozenset("noscript template select button svg object canvas audio video "
+                            "datalist".split())
 #: Elements beside the text wherever they stand, and those that may also wrap a whole page.
 _EXTRA = frozenset("nav footer aside menu dialog".split())
 _FORMS = frozenset("form fieldset".split())
@@ -97,35 +102,96 @@ def _is_beside(name: str) -> bool:
                                for known, part in zip(beside, parts, strict=True))
 
 
-class _Blocks(HTMLParser):
+_TAG = re.compile(r"<(?:(/?)([A-Za-z][^\s/>]*)|!--|[!?/])")
+#: The rest of a tag; a ``>`` inside quotes doesn't end it.
+_TAG_END = re.compile(r"""(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>""")
+_LONGEST_TAG = 100_000
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>"']++)))?""")
+_SILENT = re.compile(rf"<(/?)({'|'.join(sorted(_NO_TEXT))})(?=[\s/>])", re.IGNORECASE)
+
+
+def _silent_ends(html: str) -> dict[int, int]:
+    """End tag for the start of each element without page text, if it has one."""
+    ends: dict[int, int] = {}
+    waiting: dict[str, list[int]] = {name: [] for name in _NO_TEXT}
+    for tag in _SILENT.finditer(html):
+        name = tag[2].lower()
+        if not tag[1]:
+            if name not in _RAW or not waiting[name]:
+                waiting[name].append(tag.start())
+        elif waiting[name]:
+            ends[waiting[name].pop()] = tag.start()
+    return ends
+
+
+def tags_and_texts(html: str) -> Iterator[tuple[str, str, str]]:
+    """``(kind, name, rest)``: starts with their attributes, ends, and texts (in ``rest``).
+
+    Broken markup loses no text: a tag that never ends is text, and an element without page text
+    that is never closed hides only what stands before the next tag. Takes time in proportion to
+    the page, whatever its markup.
+    """
+    silent = _silent_ends(html)
+    at = seen = 0
+    while (start := html.find("<", seen)) >= 0:
+        tag = _TAG.match(html, start)
+        if not tag:
+            seen = start + 1
+            continue
+        comment = tag[0] == "<!--"
+        whole = None if comment else _TAG_END.match(html, tag.end(), tag.end() + _LONGEST_TAG)
+        end = whole.end() if whole else html.find("-->" if comment else ">", tag.end()) + 1
+        if comment and end:
+            end += 2
+        elif comment:
+            end = html.find(">", tag.end()) + 1
+        if not end:
+            break
+        yield "text", "", html[at:start]
+        at = seen = end
+        if tag[2]:
+            name = tag[2].lower()
+            if name not in _NO_TEXT:
+                yield "end" if tag[1] else "start", name, html[tag.end():end]
+            elif not tag[1]:
+                after = html.find("<", end)
+                at = seen = silent.get(start, after if after >= 0 else len(html))
+    yield "text", "", html[at:]
+
+
+class _Blocks:
     """Collects ``[text parts, characters in links, in_article, part]`` per block.
 
     ``part`` is 0 for a part beside the text, the number of the innermost part that only its name
     or a form sets apart, or None. ``around`` has the part around each numbered one.
     """
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str) -> None:
         self.blocks: list[list] = []
         self.open: list[tuple[str, bool, int | None]] = []
+        self.names: Counter[str] = Counter()
         self.around: list[int | None] = [None]
-        self.silent: str | None = None
         self.links = 0
         self.fresh = True
+        for kind, name, rest in tags_and_texts(html):
+            if kind == "text":
+                self.add_text(unescape(rest))
+            elif kind == "start":
+                self.start(name, rest)
+            else:
+                self.end(name)
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.silent:
-            return
-        if tag in _NO_TEXT:
-            self.silent = tag
-        elif tag == "a":
+    def start(self, tag: str, rest: str) -> None:
+        if tag == "a":
             self.links = 1
         elif tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag in _BLOCKS:
             self.fresh, self.links = True, 0
             if tag not in _VOID and tag != "p":
-                self.open.append((tag, *self._place(tag, dict(attrs))))
+                named = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(rest)}
+                self.open.append((tag, *self._place(tag, named)))
+                self.names[tag] += 1
 
     def _place(self, tag: str, named: dict) -> tuple[bool, int | None]:
         _, article, part = self.open[-1] if self.open else ("", False, None)
@@ -138,29 +204,26 @@ class _Blocks(HTMLParser):
         apart = tag in _FORMS or any(map(_is_beside, names))
         if tag in ("article", "main"):
             # Comments are articles too: in an outer article, or named as what they are.
-            inside = any(outer == "article" for outer, *_ in self.open)
+            inside = self.names["article"] > 0
             return True, part if apart or inside else None
         if apart and tag not in ("html", "body"):
             self.around.append(part)
             part = len(self.around) - 1
         return article, part
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            self.silent = None if tag == self.silent else self.silent
-        elif tag == "a":
+    def end(self, tag: str) -> None:
+        if tag == "a":
             self.links = 0
         elif tag in _BLOCKS:
             self.fresh = True
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] == tag:
-                    del self.open[i:]
+            while self.names[tag]:
+                closed = self.open.pop()[0]
+                self.names[closed] -= 1
+                if closed == tag:
                     break
 
-    def handle_data(self, data: str) -> None:
-        if self.silent:
-            return
-        if self.fresh and not data.isspace():
+    def add_text(self, data: str) -> None:
+        if self.fresh and data and not data.isspace():
             _, article, part = self.open[-1] if self.open else ("", False, None)
             self.blocks.append([[], 0, article, part])
             self.fresh = False
@@ -171,9 +234,7 @@ class _Blocks(HTMLParser):
 
 def page_blocks(html: str) -> tuple[list[str], list[tuple]]:
     """Texts of a page's blocks, white space made single, and their ``FEATURES``."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
+    parser = _Blocks(html)
     texts = [" ".join("".join(parts).split()) for parts, *_ in parser.blocks]
     own = [(len(text.split()), min(1.0, block[1] / max(len(text), 1)))
            for text, block in zip(texts, parser.blocks, strict=True)]

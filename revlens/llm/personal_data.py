@@ -1,9 +1,11 @@
 """Personal data in texts: fixed formats, and identifiers that their contexts give away.
 
-E-mail addresses, IP addresses, card and phone numbers are found by format. They seed a graph of
-contexts (the two words before a value) and values: a context is trusted as far as its values
-are, and a value as far as its contexts are. After a few rounds, trusted contexts reveal
-identifiers in formats nobody listed, such as customer numbers.
+E-mail addresses, IP addresses, card and phone numbers are found by format. With long strings of
+mixed letters and digits, which keys and tokens look like, they seed a graph of contexts and values.
+A context is what stands before a value on its line: the last two words, or a label such as
+``Tel:`` or ``token =``. A context is trusted as far as its values are, and a value as far as its
+contexts are. Values found in one round make further contexts known in the next, and trusted
+contexts reveal identifiers in formats nobody listed, such as customer numbers.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _WORD = re.compile(r"[\w-]+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 _REACH = 64
+_LABEL = re.compile(r"""(\w+)\s*([:=#]+)\s*["'(\[]*\Z""")
+_SWITCH = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -67,11 +71,26 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def looks_secret(word: str, least: int = 20) -> bool:
+    """Whether letters and digits take turns as often as in keys, tokens and digests."""
+    return len(word) >= least and 6 * len(_SWITCH.findall(word)) >= len(word)
+
+
+def contexts(before: str) -> list[str]:
+    """What tells of a value that follows ``before``: two words or the line's start, and a label."""
+    line = before[before.rfind("\n") + 1:].lower()
+    words = line.split()[-2:]
+    label = _LABEL.search(line)
+    found = [" ".join(words if len(words) == 2 else ["^", *words])] if words else []
+    return found + ([f"{label[1]} {label[2]}"] if label else [])
+
+
 def values_in_context(text: str, spans: list[tuple[int, int, int]], least: int = 6) -> list[tuple]:
-    """``(context, value, start, end, seed)`` of all spans and of other words with digits.
+    """``(context, value, start, end, seed, known)`` of all spans and of other words with digits.
 
-    Other words count from ``least`` characters on. A value with fewer than two words before it
-    has no context.
+    Other words count from ``least`` characters on, and keys even if digits in them pass for a card
+    number. ``known`` marks values in fixed formats, and ``seed`` these and likely secrets. A value
+    has a row for each of its contexts, if any.
     """
     values = [(start, end, True) for start, _, end in spans]
     covered = sorted((start, end) for start, _, end in spans)
@@ -85,18 +104,17 @@ def values_in_context(text: str, spans: list[tuple[int, int, int]], least: int =
         past = _WORD.match(text, start).end()
         while at < len(covered) and covered[at][1] <= start:
             at += 1
-        if past - start >= least and (at == len(covered) or covered[at][0] >= past):
+        apart = at == len(covered) or covered[at][0] >= past
+        if past - start >= least and (apart or looks_secret(text[start:past])):
             values.append((start, past, False))
-    found = []
-    for start, end, seed in values:
-        before = text[max(0, start - _REACH):start].lower().split()[-2:]
-        if len(before) == 2:
-            found.append((" ".join(before), text[start:end].lower(), start, end, seed))
-    return found
+    return [(context, text[start:end].lower(), start, end,
+             known or looks_secret(text[start:end]), known)
+            for start, end, known in values
+            for context in contexts(text[max(0, start - _REACH):start])]
 
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
-_VALUES = "array<struct<context:string,value:string,start:int,end:int,seed:boolean>>"
+_VALUES = "array<struct<context:string,value:string,start:int,end:int,seed:boolean,known:boolean>>"
 
 
 def _scan(texts: pd.Series) -> pd.DataFrame:
@@ -105,28 +123,30 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
         values_in_context(text, own) for text, own in zip(texts, spans, strict=True)]})
 
 
-def trusted_contexts(values: DataFrame, rounds: int = 3, least_seeds: int = 3,
+def trusted_contexts(values: DataFrame, rounds: int = 4, least_values: int = 3,
                      least_trust: float = 0.8) -> DataFrame:
     """``(context)``: contexts of which most values are known or trusted identifiers.
 
-    ``values`` has ``context``, ``value`` and ``seed``. A context needs ``least_seeds``
-    different seeds among its values, so chance neighbours of one value teach nothing.
+    ``values`` has ``context``, ``value`` and ``seed``. In every round a context is trusted if its
+    different values have an average trust of ``least_trust`` and a sum of ``least_values``, so
+    chance neighbours of one value teach nothing. Values then take on the trust of their contexts.
     """
     pairs = values.groupBy("context", "value").agg(F.max("seed").alias("seed"))
-    seeded = (pairs.where("seed").groupBy("context").count()
-              .where(F.col("count") >= least_seeds).select("context"))
-    graph = cut_lineage(pairs.join(seeded, "context")
+    often = (pairs.groupBy("context").count().where(F.col("count") >= least_values)
+             .select("context"))
+    graph = cut_lineage(pairs.join(often, "context")
                         .withColumn("trust", F.col("seed").cast("double")))
     for number in range(rounds):
-        by_context = graph.groupBy("context").agg(F.avg("trust").alias("context trust"))
+        trusted = (graph.groupBy("context")
+                   .agg(F.avg("trust").alias("context trust"), F.sum("trust").alias("in all"))
+                   .where((F.col("context trust") >= least_trust) & (F.col("in all") >= least_values)))
         if number + 1 < rounds:
-            doubt = F.exp(F.sum(F.log(1 - F.least("context trust", F.lit(0.999)))))
-            by_value = (graph.join(by_context, "context").groupBy("value")
-                        .agg((1 - doubt).alias("value trust")))
-            graph = cut_lineage(graph.join(by_value, "value").select(
-                "context", "value", "seed",
-                F.when(F.col("seed"), 1.0).otherwise(F.col("value trust")).alias("trust")))
-    return by_context.where(F.col("context trust") >= least_trust).select("context")
+            by_value = (graph.join(trusted, "context").groupBy("value")
+                        .agg(F.max("context trust").alias("value trust")))
+            graph = cut_lineage(graph.join(by_value, "value", "left").select(
+                "context", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(
+                    F.coalesce("value trust", F.lit(0.0))).alias("trust")))
+    return trusted.select("context")
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -142,8 +162,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
         scan(text_of(text_column)).alias("scan")).select("row", "id", "scan.*"))
     values = scanned.select("row", F.inline("found"))
-    more = (values.where("not seed").join(trusted_contexts(values, **settings), "context")
-            .groupBy("row").agg(F.collect_list(F.struct(
+    more = (values.where("not known").join(trusted_contexts(values, **settings), "context")
+            .groupBy("row").agg(F.collect_set(F.struct(
                 "start", F.lit(KINDS.index("identifier")).alias("kind"), "end")).alias("more")))
     return (scanned.join(more, "row", "left").select(
         F.col("id").alias(id_column), "base",
@@ -164,4 +184,4 @@ def span_digests(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     return found.select(id_column, *(count(k).alias(f"n_{KINDS[k]}") for k in range(4)),
                         F.sha2(joined("base"), 256).alias("base_sha256"),
-                        joined("spans").alias("spans"))
+                        joined("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))

@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from revlens.llm import chat, personal_data
 from revlens.llm.decontamination import benchmark_overlaps, without_benchmark_items
 from revlens.llm.line_chunks import remove_repeated_passages
 from revlens.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents, read_ranks
-from revlens.llm.page_text import extract_main_text
+from revlens.llm.page_text import extract_main_text, page_blocks
 from revlens.llm.quality import score_quality, train_quality_model
 from revlens.llm.toxicity import score_toxicity, train_toxicity_chain
 
@@ -132,6 +133,26 @@ def test_quality_and_toxicity_are_learned(spark):
         assert score(docs.limit(0), train(docs.limit(0), labels.limit(0))).count() == 0
 
 
+def test_toxicity_learns_hundreds_of_telling_words(spark):
+    # Words and labels are made up for this test.
+    rng = random.Random(6)
+    rude = ["".join(rng.choices("klmnopqrstuvwxyz", k=9)) for _ in range(400)]
+    rows = []
+    for i in range(6000):
+        toxic = i % 4 == 0
+        half = rude[:200] if i % 8 else rude[200:]
+        rows.append((i, f"{prose(i, 30)} {' '.join(rng.sample(half, 4)) if toxic else ''}", int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = train_toxicity_chain(table, table.where("doc_id < 4500"))
+    judged = score_toxicity(table.where("doc_id >= 4500"), chain).collect()
+    right = [r.is_toxic for r in judged if r.doc_id % 4 == 0]
+    assert sum(right) >= 0.9 * len(right)
+    assert sum(r.is_toxic for r in judged if r.doc_id % 4) <= 0.02 * len(judged)
+    found = [r for r in judged if r.doc_id % 4 == 0]
+    kinds = [(r.first_kind > r.second_kind) == (r.doc_id % 8 == 0) for r in found]
+    assert max(sum(kinds), len(kinds) - sum(kinds)) > 0.8 * len(kinds)
+
+
 def test_every_token_is_packed_once(spark):
     rows = [(i, prose(i, i * 37 % 900)) for i in range(60)] + [(60, None), (61, ""), (62, prose(1, 9000))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
@@ -226,6 +247,24 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert all(len(found[i]) == 1 for i in range(9))
 
 
+def test_later_rounds_lead_to_further_contexts(spark):
+    # Addresses, numbers and keys are made up for this test.
+    key = "".join(random.Random(1).choices("0123456789abcdef", k=400))
+    rows = [(i, f"mail:\nu{i}@mail.example\nWrite to u{i}@mail.example") for i in range(4)]
+    rows += [(10 + i, f"Write to AB-7731{i}\nmember no: AB-7731{i}") for i in range(1)]
+    rows += [(20 + i, f"so token = \"{key[40 * i:40 * i + 40]}\"") for i in range(5)]
+    rows += [(30 + i, f"token = \"short{i}1\" and code 20{i}0-2021") for i in range(1)]
+    rows += [(40 + i, f"Write to AB-8{i}118 or member no: AB-8{i}118") for i in range(20)]
+    rows += [(70, "new\nmember no: QQ-52341"), (71, "version 10.2.3333-beta of x")]
+    more = [(100 + i, f"Write to w{i}@mail.example") for i in range(300)]
+    docs = spark.createDataFrame(rows + more, "doc_id long, text string")
+    found = {r.doc_id: [docs_text[s.start:s.end] for s in r.spans if s.kind == 4] for r in
+             personal_data.find_personal_data(docs).collect() for docs_text in [dict(rows + more)[r.doc_id]]}
+    assert all(found[20 + i] == [key[40 * i:40 * i + 40]] for i in range(5))
+    assert found[70] == ["QQ-52341"] and found[71] == []
+    assert found[30] == ["short01"]
+
+
 @pytest.mark.parametrize("layout", [
     "<div class='sidebar'><p>{side}</p></div><article><h1>Title</h1><p>{a}<p>{b}</article>",
     "<article><h1>Title</h1><p>{a}</p><div class='ad'>{side}</div><p>{b}</p></article>"
@@ -258,3 +297,32 @@ def test_names_around_and_inside_an_article_do_not_hide_it(spark, page):
             f"<article class='comment'><p>{prose(4, 30)}</p></article></div>")
     pages = spark.createDataFrame([(1, page.format(text=text, side=side))], "page_id int, html string")
     assert extract_main_text(pages).first().text.split("\n") == ["Title", a, "Effects", b, c]
+
+
+PAGE = ("<body><nav><a href='/'>Home</a> <a href='/x'>More</a></nav><div>{text}</div>"
+        "<footer><a href='/imprint'>Imprint</a></footer></body>")
+
+
+def test_short_titles_and_closing_lines_stay(spark):
+    a, b = prose(1, 45), prose(2, 60)
+    text = f"<h1>A walk</h1><h2>Day one</h2><p>{a}</p><h2>Day two</h2><p>{b}</p><p>See you soon.</p>"
+    pages = spark.createDataFrame([(1, PAGE.format(text=text))], "page_id int, html string")
+    assert extract_main_text(pages).first().text.split("\n") == [
+        "A walk", "Day one", a, "Day two", b, "See you soon."]
+
+
+@pytest.mark.parametrize("broken", ["<button class='x'>", "<svg>", "<!-- no end ", "<select>",
+                                    "<button>Open <p>", "</section>", "<script>var a = 1;"])
+def test_unclosed_elements_lose_nothing(spark, broken):
+    a, b = prose(1, 45), prose(2, 60)
+    text = f"<p>{a}</p>{broken}<p>{b}</p><button>Send</button><svg><text>Icon</text></svg>"
+    pages = spark.createDataFrame([(1, f"<article>{text}</article>")], "page_id int, html string")
+    assert extract_main_text(pages).first().text.split("\n") == [a, b]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<!--", "<div>", "</p>", "<svg>", "<div></b>",
+                                   "<script>", "<div></section>", "&", "<a href=\"x>"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    start = time.process_time()
+    page_blocks(piece * (1_000_000 // len(piece)) + "text > end")
+    assert time.process_time() - start < 20
