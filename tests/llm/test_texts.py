@@ -41,12 +41,14 @@ def without_repeats(texts, least):
 def test_repeated_passages_go_whole(spark):
     texts = ["", "x", "\n\n", "a b\nc\n\nd", "\n".join(prose(i, i % 70 + 1) for i in range(40))]
     rng = random.Random(5)
-    for n, (count, words) in enumerate([(2, 30), (3, 20), (5, 12), (6, 10), (4, 25), (7, 7), (1, 50)]):
+    for n, (count, words) in enumerate([(2, 30), (3, 20), (5, 12), (6, 10), (4, 25), (7, 7),
+                                      (1, 50), (13, 4), (17, 3), (25, 2), (52, 1)]):
         passage = [prose(1000 * n + i, words) for i in range(count)]
         for copy in range(3):
-            around = [[prose(rng.random(), rng.randrange(1, 40)) for _ in range(rng.randrange(4))]
+            around = [[prose(rng.random(), rng.randrange(1, rng.choice([4, 40]))) for _ in range(rng.randrange(4))]
                       for _ in range(2)]
-            texts.append("\n".join([f"start {n} {copy}", *around[0], *passage, *around[1], "end"]))
+            texts.append("\n".join([f"start {n} {copy}", *around[0], *passage, *around[1], "end",
+                                    *passage * (copy == n % 3)]))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
     assert [found[i] for i in range(len(texts))] == without_repeats(texts, 50)
