@@ -108,12 +108,14 @@ def collapse_runs(docs: DataFrame, text_column: str = "text", runs_column: str =
     overlap. ``collapsed`` joins the remaining words by single blanks. Missing, empty and blank
     texts have no runs and an empty ``collapsed``; existing columns of these names are replaced.
     """
+    def collapse_one(text: str) -> tuple[list[tuple[int, int, int]], str]:
+        words = WORD.findall(text)
+        runs = find_runs(words)
+        return runs, " ".join(without_repeats(words, runs))
+
     @F.pandas_udf("runs array<struct<start:long,length:long,period:long>>, collapsed string")
     def collapse(texts: pd.Series) -> pd.DataFrame:
-        words = [WORD.findall(text) for text in texts]
-        runs = [find_runs(own) for own in words]
-        return pd.DataFrame({"runs": runs, "collapsed": [
-            " ".join(without_repeats(own, found)) for own, found in zip(words, runs, strict=True)]})
+        return pd.DataFrame(map(collapse_one, texts), columns=["runs", "collapsed"])
 
     rest = [name for name in docs.columns if name not in (runs_column, collapsed_column)]
     return (docs.select(F.struct(*rest).alias("row"), collapse(text_of(text_column)).alias("done"))

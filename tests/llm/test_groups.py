@@ -77,7 +77,8 @@ def test_long_chain_is_one_component(spark):
     assert found == {**{i: 0 for i in range(1, 61)}, 71: 70}
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [2048, 16])
+def test_vector_links_equal_brute_force(spark, block):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 32))
     rows = []
@@ -93,8 +94,26 @@ def test_vector_links_equal_brute_force(spark):
     near = (unit @ unit.T >= 0.93) & (np.arange(400)[:, None] % 2 == np.arange(400) % 2)
     np.fill_diagonal(near, False)
     group = components_of(range(400), np.argwhere(np.triu(near)).tolist())
-    found = {r.vec_id: r for r in near_duplicate_vectors(table).collect()}
+    found = {r.vec_id: r for r in near_duplicate_vectors(table, block=block).collect()}
     assert len(found) == 406
     assert [found[i].n_links for i in range(400)] == near.sum(axis=1).tolist()
     assert {i: found[i].component_id for i in range(400)} == group
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
+
+
+def test_close_vectors_are_found_across_partitions(spark):
+    # Many pairs just above the threshold; one pass and a small window make borders matter.
+    rng = np.random.default_rng(1)
+    first = rng.standard_normal((2000, 16))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other = first + 0.004 * rng.standard_normal(first.shape)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([first, other]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        found = near_duplicate_vectors(table, passes=6, window=32).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sum(r.n_links > 0 for r in found) >= 0.99 * len(found)
