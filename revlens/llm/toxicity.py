@@ -108,11 +108,11 @@ def fit_logistic(texts: Present, truth: np.ndarray, penalty: float = 0.05,
     return weights
 
 
-def _solve(times, right: np.ndarray, steps: int = 100) -> np.ndarray:
-    """``x`` with ``times(x) = right`` by conjugate gradients."""
+def _solve(times, right: np.ndarray, steps: int = 25) -> np.ndarray:
+    """``x`` with ``times(x)`` near ``right`` by conjugate gradients; later steps mend the rest."""
     x, rest = np.zeros(len(right)), right.copy()
     way, size = rest, rest @ rest
-    least = 1e-8 * size
+    least = 1e-4 * size
     for _ in range(steps):
         if size <= least:
             break
@@ -157,7 +157,7 @@ def kinds_of_terms(texts: Present, toxic: np.ndarray, steps: int = 100) -> np.nd
     return side < 0
 
 
-def fit_chain(terms: list[str], present: Present, toxic: np.ndarray, folds: int = 5) -> Chain:
+def fit_chain(terms: list[str], present: Present, toxic: np.ndarray, folds: int = 3) -> Chain:
     second = kinds_of_terms(present, toxic)
     truths = [toxic * (np.bincount(present.row, kind[present.term], len(toxic)) > 0)
               for kind in (~second, second)]
