@@ -53,7 +53,7 @@ from revlens.sources.files import (
     write_json,
 )
 from revlens.sources.versions import changed_rows, publish, publish_rows
-from revlens.sources.warehouse import read_jdbc, write_jdbc
+from revlens.sources.warehouse import key_bounds, read_jdbc, write_jdbc
 
 
 def _restaurants(ex: Exports) -> DataFrame:
@@ -530,17 +530,19 @@ def bulk_copy_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_relational_job(spark: SparkSession, root: str, url: str | None = None,
-                        batch_size: int = 500) -> DataFrame:
-    """Insert the restaurants into a relational table in batches and read it back.
+                        batch_size: int = 500, parts: int = 8) -> DataFrame:
+    """Insert the restaurants into a relational table in batches and read it back in ``parts``.
 
     Without a URL an in-memory embedded Derby database is used, which lives in this JVM only
     (fine for a local session; on a cluster pass the URL of a real database).
     """
     table = f"RESTAURANTS_{uuid.uuid4().hex[:8].upper()}"
     url = url or f"jdbc:derby:memory:revlens_{uuid.uuid4().hex[:8]};create=true"
-    write_jdbc(_restaurants(Exports(spark, root)), url, table, batch_size=batch_size,
-               mode="errorifexists")
-    back = read_jdbc(spark, url, table)
+    restaurants = _restaurants(Exports(spark, root))
+    write_jdbc(restaurants, url, table, batch_size=batch_size, mode="errorifexists",
+               column_types={"business_id": "VARCHAR(255)"})
+    back = read_jdbc(spark, url, table, key='"business_id"',
+                     bounds=key_bounds(restaurants, "business_id", parts))
     return back.select(*[back[c.upper()].alias(c) if c.upper() in back.columns else back[c]
                          for c in BUSINESS_COLUMNS])
 

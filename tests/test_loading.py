@@ -7,6 +7,7 @@ import pytest
 from revlens.plans import current_tables, jobs, mapped_load, prepare, top_up, warehouse_jobs
 from revlens.sources import landing, versions
 from revlens.sources.exports import Exports
+from revlens.sources.warehouse import key_bounds, key_ranges
 from revlens.streaming import csv_folder
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -169,3 +170,15 @@ def test_a_second_run_replaces_the_prepared_tables(spark, small, database):
     landed_rows = {r["business_id"] for r in spark.table(f"{database}p.business").collect()}
     changes = {r["business_id"]: r["change"] for r in published.collect()}
     assert landed_rows >= {key for key, change in changes.items() if change != "removed"}
+
+
+def test_every_key_is_in_exactly_one_range(spark):
+    # Keys made up for the test.
+    keys = ["", "a", "A", "o'b", "o''", "é", "zz", "Zz", "-1", None, "b", "c", "_", "~"]
+    table = spark.createDataFrame([(k,) for k in keys], "k string")
+    for parts in (1, 4, 50):
+        ranges = key_ranges("k", key_bounds(table, "k", parts))
+        assert len(ranges) <= parts
+        found = [r["k"] for condition in ranges for r in table.where(condition).collect()]
+        assert sorted(found, key=repr) == sorted(keys, key=repr)
+    assert key_ranges("k", ["m"]) == ["k < 'm'", "(k >= 'm') OR k IS NULL"]

@@ -155,13 +155,13 @@ def test_sentences_and_tokens_match_brute_force(spark):
     assert got == want
 
 
-def test_token_vectors_have_full_width(spark, small):
+def test_token_vectors_are_those_of_their_words(spark, small):
     ex = Exports(spark, small)
     toks = annotate.text_stages(ex.reviews.limit(50)).tokens
-    vecs = text.token_vectors(toks, ex.word_vectors)
-    widths = {len(r.vector) for r in vecs.select("vector").collect()}
-    assert widths == {300}
-    assert vecs.count() == toks.count()
+    known = {r.word: list(r.vector) for r in ex.word_vectors.collect()}
+    vecs = text.token_vectors(toks, ex.word_vectors).collect()
+    assert all(list(r.vector) == known.get(r.token.lower(), [0.0] * 300) for r in vecs)
+    assert len(vecs) == toks.count() and any(r.token.lower() in known for r in vecs)
 
 
 def test_environment_names_data_folder():
