@@ -9,13 +9,11 @@ agree on. The result has the shape of a hand-made lexicon, so the lexicon tagger
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from itertools import product
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators import tagger
+from revlens.session import stage
 
 TAGS = ["O", "B-POS", "I-POS", "B-NEG", "I-NEG"]
 LEXICON = "term string, kind string, polarity int"
@@ -29,73 +27,84 @@ def labelled_tokens(sentences: DataFrame) -> DataFrame:
                            F.col("t.tokens").alias("token"), label.cast("double").alias("label"))
 
 
-def _judgements(tokens: list[str], tags: list[str]) -> list[tuple[str, int, list[str]]]:
-    """Per tagged aspect: its phrase, polarity, and the words after it up to the next clause."""
-    found, at = [], 0
-    while at < len(tokens):
-        end = at + 1
-        if tags[at].startswith("B-"):
-            while end < len(tokens) and tags[end].startswith("I-"):
-                end += 1
-            clause = []
-            for word, tag in zip(tokens[end:], tags[end:], strict=False):
-                if tag != "O" or word in (",", ";", "."):
-                    break
-                clause.append(word)
-            found.append((" ".join(tokens[at:end]), 1 if tags[at] == "B-POS" else -1, clause))
-        at = end
-    return found
-
-
-def _negators(uses: dict[str, list[tuple[int, frozenset]]], least: int) -> set[str]:
+def _judgements(sentences: DataFrame) -> DataFrame:
+    """Per tagged aspect: its phrase, its polarity, and the words after it up to the next clause."""
+    rows = sentences.dropDuplicates(["sentence_id"]).select(
+        "sentence_id", "tags", F.transform("tokens", F.lower).alias("words"))
+    places = F.transform("tags", lambda tag, i: F.struct(tag.alias("tag"), i.alias("i")))
+    starts = F.filter(places, lambda p: p["tag"].startswith("B-"))
+
+    def first_place(condition) -> Column:
+        return F.coalesce(F.try_element_at(F.filter("places", condition), F.lit(1))["i"],
+                          F.size("words"))
+
+    begun = rows.select("*", places.alias("places"), F.explode(starts).alias("start"))
+    ended = begun.withColumn("end", first_place(
+        lambda p: (p["i"] > F.col("start.i")) & ~p["tag"].startswith("I-")))
+    stop = first_place(lambda p: (p["i"] >= F.col("end")) & (
+        (p["tag"] != "O") | F.get("words", p["i"]).isin(",", ";", ".")))
+    return ended.withColumn("stop", stop).select(
+        "sentence_id", F.col("start.i").alias("at"),
+        F.array_join(F.slice("words", F.col("start.i") + 1, F.col("end") - F.col("start.i")), " ")
+        .alias("aspect"), F.when(F.col("start.tag") == "B-POS", 1).otherwise(-1).alias("polarity"),
+        F.slice("words", F.col("end") + 1, F.col("stop") - F.col("end")).alias("clause"))
+
+
+def _judging_words(judgements: DataFrame, sentences: DataFrame, reach: int) -> DataFrame:
+    """``(word, polarity, near)``: each judgement's rarest word and the words just before it."""
+    frequency = (sentences.select(F.explode(F.transform("tokens", F.lower)).alias("word"))
+                 .groupBy("word").count())
+    words = (judgements.select("sentence_id", "at", "polarity", "clause",
+                               F.posexplode("clause").alias("i", "word"))
+             .where(F.col("word").rlike(r"^\p{L}")).join(frequency, "word"))
+    near = F.slice("clause", F.greatest(F.col("i") - reach, F.lit(0)) + 1,
+                   F.least(F.col("i"), F.lit(reach)))
+    rarest = F.min_by(F.struct("word", "polarity", F.array_distinct(near).alias("near")),
+                      F.struct("count", -F.col("i")))
+    return words.groupBy("sentence_id", "at").agg(rarest.alias("use")).select("use.*")
+
+
+def _negators(uses: DataFrame, least: int) -> DataFrame:
     """Words whose presence turns the polarity that the same judging word has without them."""
-    turned: Counter = Counter()
-    for seen in uses.values():
-        for (p, with_word), (q, without) in product(seen, seen):
-            for word in with_word - without:
-                turned[word, p != q] += 1
-    return {word for word, opposite in turned if opposite
-            and turned[word, True] >= max(least, 2 * turned[word, False])}
-
-
-def learn_lexicon(sentences: DataFrame, reach: int = 2, least_turns: int = 3,
-                  sample: int = 100_000) -> DataFrame:
-    """``(term, kind, polarity)`` learned from the rows whose split is 'train'.
-
-    At most ``sample`` labelled sentences are used, chosen by a hash of their id. ``reach`` is how
-    many words before a judging word may negate it.
+    good, bad = (F.count_if(F.col("polarity") == sign) for sign in (1, -1))
+    overall = uses.groupBy("word").agg(good.alias("all_good"), bad.alias("all_bad"))
+    beside = (uses.select("word", "polarity", F.explode("near").alias("term"))
+              .groupBy("word", "term").agg(good.alias("good"), bad.alias("bad"))
+              .join(overall, "word")
+              .withColumn("other_good", F.col("all_good") - F.col("good"))
+              .withColumn("other_bad", F.col("all_bad") - F.col("bad")))
+    return (beside.groupBy("term").agg(
+        F.expr("sum(good * other_bad + bad * other_good)").alias("turned"),
+        F.expr("sum(good * other_good + bad * other_bad)").alias("kept"))
+        .where((F.col("turned") > 0) & (F.col("turned") >= F.greatest(F.lit(least), 2 * F.col("kept"))))
+        .select("term"))
+
+
+def learn_lexicon(sentences: DataFrame, reach: int = 2, least_turns: int = 3) -> DataFrame:
+    """``(term, kind, polarity)`` learned from all rows whose split is 'train'.
+
+    ``reach`` is how many words before a judging word may negate it.
     """
-    rows = (sentences.where(F.col("split") == "train")
-            .orderBy(F.xxhash64("sentence_id"), "sentence_id").limit(sample)
-            .select(F.transform("tokens", F.lower).alias("tokens"), "tags").collect())
-    frequency = Counter(word for row in rows for word in row["tokens"])
-    aspects, uses = set(), defaultdict(list)
-    for row in rows:
-        for phrase, polarity, clause in _judgements(row["tokens"], row["tags"]):
-            aspects.add(phrase)
-            words = [i for i, word in enumerate(clause) if word[0].isalpha()]
-            if words:
-                at = min(words, key=lambda i: (frequency[clause[i]], -i))
-                uses[clause[at]].append((polarity, frozenset(clause[max(0, at - reach):at])))
-    negators = _negators(uses, least_turns)
-    opinions = {word: sum(-p if near & negators else p for p, near in seen)
-                for word, seen in uses.items()}
-    terms = ([(a, "aspect", None) for a in sorted(aspects)]
-             + [(n, "negator", None) for n in sorted(negators)]
-             + [(o, "opinion", 1 if votes > 0 else -1) for o, votes in sorted(opinions.items())
-                if votes and o not in negators])
-    return sentences.sparkSession.createDataFrame(terms, LEXICON)
-
-
-def predict(lexicon: DataFrame, toks: DataFrame) -> DataFrame:
-    """``(sentence_id, token_index, tag)`` for tokens of labelled sentences."""
-    placed = toks.select(
-        F.col("sentence_id").alias("review_id"), F.lit(0).alias("sentence_index"),
-        F.lit(None).cast("string").alias("business_id"), "token_index", "token",
-        F.col("token").alias("piece"), F.lit(0).alias("begin"), F.lit(0).alias("end"))
-    matches = tagger.term_matches(placed, lexicon, tagger.max_term_words(lexicon))
-    return tagger.token_tags(placed, tagger.tag_matches(matches)).select(
-        F.col("review_id").alias("sentence_id"), "token_index", "tag")
+    train = sentences.where(F.col("split") == "train")
+    judgements = _judgements(train)
+    uses = stage(_judging_words(judgements, train, reach))
+    negators = stage(_negators(uses, least_turns))
+    turns = negators.agg(F.collect_list("term").alias("negators"))
+    vote = F.when(F.arrays_overlap("near", "negators"), -F.col("polarity")).otherwise(F.col("polarity"))
+    opinions = (uses.crossJoin(turns).groupBy(F.col("word").alias("term")).agg(F.sum(vote).alias("votes"))
+                .where("votes <> 0").join(negators, "term", "left_anti"))
+    no_polarity = F.lit(None).cast("int").alias("polarity")
+    return (judgements.select(F.col("aspect").alias("term"), F.lit("aspect").alias("kind"), no_polarity)
+            .distinct().unionByName(negators.select("term", F.lit("negator").alias("kind"), no_polarity))
+            .unionByName(opinions.select("term", F.lit("opinion").alias("kind"),
+                                         F.signum("votes").cast("int").alias("polarity"))))
+
+
+def predict(lexicon: DataFrame, sentences: DataFrame) -> DataFrame:
+    """``(sentence_id, token_index, tag)`` for the tokens of labelled sentences."""
+    keys = ["sentence_id"]
+    tagged = tagger.tag_sentences(sentences.select(*keys, "tokens"), lexicon, keys)
+    return tagger.token_tags(tagged, keys).drop("token")
 
 
 def chunk_spans(tags_by_token: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ questions were first asked with.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from functools import partial
 
@@ -15,13 +16,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import integrity, model_tagger, tagger, text
+from revlens.functions import parse_timestamp
+from revlens.operators import integrity, model_tagger, text
 from revlens.operators.cleaning import union_all
 from revlens.plans import (
     activity,
     annotate,
     business,
     current_tables,
+    forecast,
     insights,
     network,
     prepare,
@@ -559,7 +562,7 @@ def _learned_lexicon(spark: SparkSession, ex: Exports) -> DataFrame:
 def train_aspect_tagger_job(spark: SparkSession, root: str) -> DataFrame:
     """Learn from the train split; tag every test token."""
     ex = Exports(spark, root)
-    test = model_tagger.labelled_tokens(ex.tagged_sentences.where(F.col("split") == "test"))
+    test = ex.tagged_sentences.where(F.col("split") == "test")
     return model_tagger.predict(_learned_lexicon(spark, ex), test)
 
 
@@ -587,13 +590,12 @@ def aspect_trend_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     lower-cased aspect so 'Service' and 'service' trend together.
     """
     ex = Exports(spark, root)
-    rest_reviews = ex.reviews.join(_restaurants(ex).select("business_id"), "business_id",
-                                   "left_semi")
-    stages, tagged = annotate.tagged_matches(rest_reviews, ex.lexicon)
-    months = prepare.typed_reviews(prepare.dedup_reviews(rest_reviews)).select(
-        "review_id", F.year("review_ts").alias("year"), F.month("review_ts").alias("month"))
-    mentions = tagged.select("review_id", F.lower("text").alias("aspect"), "sentiment").join(
-        months.where(F.col("year").isNotNull()), "review_id")
+    written = parse_timestamp("date")
+    dated = (ex.reviews.join(_restaurants(ex).select("business_id"), "business_id", "left_semi")
+             .withColumns({"year": F.year(written), "month": F.month(written)})
+             .where(F.col("year").isNotNull()))
+    mentions = annotate.mentions(dated, ex.lexicon, ("year", "month")).withColumn(
+        "aspect", F.lower("text"))
     return mentions.groupBy("year", "month", "aspect").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.avg((F.col("sentiment") == "POS").cast("double")).alias("positive_share"))
@@ -667,6 +669,25 @@ def business_strengths_job(spark: SparkSession, root: str) -> DataFrame:
         annotate.annotate_businesses(ex.reviews, ex.lexicon, _restaurants(ex)))
 
 
+def aspect_opinions_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    reviews = ex.reviews.join(_restaurants(ex).select("business_id"), "business_id", "left_semi")
+    return insights.aspect_opinions(annotate.mentions(reviews, ex.lexicon))
+
+
+def shared_reviewers_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return insights.shared_reviewers(_reviews(Exports(spark, root), "business_id", "user_id"), k)
+
+
+def forecast_reviews_job(spark: SparkSession, root: str,
+                         start: datetime.date = datetime.date(2020, 1, 1)) -> DataFrame:
+    """Learn from the reviews before ``start``, save the model, and forecast the year from then on."""
+    reviews = _reviews(Exports(spark, root), "business_id", "review_ts")
+    folder = f"{new_run_folder(spark, 'review-forecast')}/model"
+    forecast.learn_forecast(reviews, start).save(folder)
+    return forecast.forecast_reviews(reviews, PipelineModel.load(folder), start)
+
+
 def run_saved_queries_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
     return reports.run_saved_queries(spark, {"business": _restaurants(ex),

@@ -23,7 +23,7 @@ SAVED_QUESTIONS = {
         ORDER BY stars DESC, business_id LIMIT 20""",
     "worst_rated": """SELECT name, stars FROM business WHERE state = :state
         ORDER BY stars, business_id LIMIT 20""",
-    "star_histogram": """SELECT CAST(stars AS string), count(*) FROM business
+    "star_histogram": """SELECT stars, count(*) FROM business
         WHERE state = :state GROUP BY stars ORDER BY stars DESC LIMIT 10""",
     "categories_per_business": """
         SELECT name, count(*) FROM business JOIN categories USING (business_id)
@@ -40,10 +40,12 @@ QUESTION_PARAMETERS = {"state": "MA", "more_than": 50}
 def _with_values(text: str, args: Mapping[str, object]) -> str:
     """``text`` with its named parameters written as literals, for databases that take none."""
     def literal(match: re.Match) -> str:
+        if match[1] is None:
+            return match[0]
         value = args[match[1]]
         return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 
-    return re.sub(r"(?<!:):([A-Za-z_]\w*)", literal, text)
+    return re.sub(r"'[^']*'|(?<!:):([A-Za-z_]\w*)", literal, text)
 
 
 def run_saved_queries(spark: SparkSession, tables: Mapping[str, DataFrame],

@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 from revlens.operators.cleaning import apply_mapping, drop_rows_matching
 from revlens.operators.integrity import fill_missing
 from revlens.plans import jobs, prepare, reports
+from revlens.plans.checks_sql import PREPARED_RESTAURANTS_SQL
 from revlens.sources.exports import Exports
 from revlens.sources.warehouse import write_jdbc
+from tests.conftest import data_root, duck
 
 
 def test_saved_questions_give_the_rows_of_their_jobs(spark, small):
@@ -31,6 +33,27 @@ def test_saved_question_runs_on_a_database(spark):
     assert sorted(tuple(r) for r in rows) == [("who", "O'Hara", 3.0), ("who", "x", 4.0)]
 
 
+def test_saved_questions_give_the_same_rows_on_a_database(spark):
+    folder = f"{data_root()}/sf0.01"
+    database = duck(folder)
+    for name, sql in (("business", PREPARED_RESTAURANTS_SQL),
+                      ("categories", prepare.RESTAURANT_CATEGORIES_QUERY_SQL)):
+        database.execute(f"CREATE TABLE {name} AS {sql}")
+    args = {**reports.QUESTION_PARAMETERS, "more_than": 2}
+    for question, text in reports.SAVED_QUESTIONS.items():
+        tables = {"business": jobs.restaurants_job(spark, folder),
+                  "categories": jobs.restaurant_categories_job(spark, folder)}
+        found = reports.run_saved_queries(spark, tables, {question: text}, args).collect()
+        rows = database.sql(reports._with_values(text, args)).fetchall()
+        assert rows and sorted((r.label, round(r.value, 9)) for r in found) == sorted(
+            (str(label), round(float(value), 9)) for label, value in rows), question
+
+
+def test_colons_in_quoted_text_are_no_parameters():
+    text = "SELECT ':most', 'it''s a:b', x::int WHERE n < :most"
+    assert reports._with_values(text, {"most": 3}) == text.replace("< :most", "< 3")
+
+
 @pytest.mark.parametrize("compression", ["gzip", None])
 def test_archived_texts_come_back_intact(spark, odd, tmp_path, compression):
     reviews = prepare.dedup_reviews(Exports(spark, odd).reviews)

@@ -201,9 +201,10 @@ def test_aspect_trend_matches_brute_force(spark, small):
 def test_chunk_merge_reproduces_lexicon_chunks(spark, small):
     from revlens.operators import tagger
     ex = Exports(spark, small)
-    stages, tagged = annotate.tagged_matches(ex.reviews, ex.lexicon)
-    tags = tagger.token_tags(stages.tokens, tagged)
+    keys = ["review_id", "sentence_index", "business_id"]
+    tags = tagger.token_tags(annotate.tagged_sentences(ex.reviews, ex.lexicon), keys)
     merged = sorted((r.review_id, r.sentence_index, r.begin, r.end, r.chunk, r.sentiment)
-                    for r in tagger.chunks_from_tags(tags, stages.tokens).collect())
+                    for r in tagger.chunks_from_tags(
+                        tags, annotate.text_stages(ex.reviews).tokens).collect())
     direct = sorted(tuple(r) for r in annotate.aspect_chunks(ex.reviews, ex.lexicon).collect())
     assert merged == direct
