@@ -103,7 +103,7 @@ def learn_lexicon(sentences: DataFrame, reach: int = 2, least_turns: int = 3) ->
 def predict(lexicon: DataFrame, sentences: DataFrame) -> DataFrame:
     """``(sentence_id, token_index, tag)`` for the tokens of labelled sentences."""
     keys = ["sentence_id"]
-    tagged = tagger.tag_sentences(sentences.select(*keys, "tokens"), lexicon, keys)
+    tagged = tagger.tag_sentences(sentences.select(*keys, "tokens"), lexicon)
     return tagger.token_tags(tagged, keys).drop("token")
 
 

@@ -12,6 +12,8 @@ JOBS = [jobs.category_ratings_job, jobs.year_over_year_job, jobs.hourly_activity
         jobs.sentiment_shares_job, jobs.review_business_orphans_job, jobs.domain_violations_job,
         jobs.fill_missing_review_stars_job, jobs.tag_aspects_job, jobs.annotate_reviews_job,
         jobs.ingest_rejects_job, jobs.date_dimension_job, jobs.user_rating_shares_job]
+#: Jobs that split or tag review text, which must stay within its row until it is done.
+TEXT_JOBS = [jobs.business_strengths_job]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
 
@@ -39,6 +41,12 @@ def test_text_annotation_shuffles_reviews_once(spark, small):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("job", TEXT_JOBS, ids=[j.__name__ for j in TEXT_JOBS])
+def test_text_is_split_and_tagged_within_its_row(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "collect_list" not in plan
+
+
 def test_year_range_reaches_the_scan(spark, small, tmp_path):
     ex = Exports(spark, small)
     from revlens.plans import prepare

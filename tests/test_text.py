@@ -155,6 +155,14 @@ def test_sentences_and_tokens_match_brute_force(spark):
     assert got == want
 
 
+def test_spans_of_a_text_with_very_many_pieces(spark):
+    doc = "so good , " * 30_000 + "\n" + "Fine. " * 5_000  # made up for the test
+    df = spark.createDataFrame([("r", "u", "b", 5.0, 0, 0, 0, doc, "2019-01-01 00:00:00")], RAW_REVIEWS)
+    got = [(r.begin, r.end, r.token) for r in
+           annotate.text_stages(df).tokens.orderBy("sentence_index", "token_index").collect()]
+    assert got == [t for b, _, sentence in py_sentences(doc) for t in py_tokens(sentence, b)]
+
+
 def test_token_vectors_are_those_of_their_words(spark, small):
     ex = Exports(spark, small)
     toks = annotate.text_stages(ex.reviews.limit(50)).tokens
