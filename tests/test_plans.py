@@ -13,7 +13,7 @@ JOBS = [jobs.category_ratings_job, jobs.year_over_year_job, jobs.hourly_activity
         jobs.fill_missing_review_stars_job, jobs.tag_aspects_job, jobs.annotate_reviews_job,
         jobs.ingest_rejects_job, jobs.date_dimension_job, jobs.user_rating_shares_job]
 #: Jobs that split or tag review text, which must stay within its row until it is done.
-TEXT_JOBS = [jobs.business_strengths_job, jobs.aspect_chunks_job]
+TEXT_JOBS = [jobs.business_strengths_job, jobs.aspect_chunks_job, jobs.review_tokens_job]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
 
