@@ -82,3 +82,11 @@ def test_shared_reviewers_rank_by_similarity_then_id(spark):
     assert found == [("a", 1, "b", 2, 2 / 3), ("a", 2, "c", 2, 2 / 3), ("b", 1, "c", 2, 1.0),
                      ("b", 2, "a", 2, 2 / 3), ("c", 1, "b", 2, 1.0), ("c", 2, "a", 2, 2 / 3),
                      ("d", 1, "a", 1, 1 / 3)]
+
+
+def test_shared_reviewers_take_more_tasks_for_more_pairs(spark):
+    rows = spark.createDataFrame([(u, b) for u in "xyz" for b in "abcd"], "user_id string, business_id string")
+    few, many = (insights.shared_reviewers(rows, pairs_per_task=n) for n in (100, 2))
+    assert few.exceptAll(many).count() == 0 and few.count() == many.count() == 12
+    # Three people with six pairs each.
+    assert ", 10), REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
