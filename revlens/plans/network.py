@@ -22,41 +22,38 @@ def friend_links(users: DataFrame) -> DataFrame:
         "user_id", "friend_id")
 
 
-def reviewer_influence(users: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-                       steps_at_once: int = 4) -> DataFrame:
+def reviewer_influence(users: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """``(user_id, named_by, influence)`` of every user.
 
     ``influence`` averages 1. Iterates until no value moves by more than ``tolerance`` of itself
     in a step, which leaves it within about ``tolerance * damping / (1 - damping)`` of its limit.
+    Users are numbered, and each keeps the numbers of all friends in one row, so a step moves little.
     Shares are summed per user before the shuffle, so a user whom very many name is no hot spot;
-    ranks are saved every ``steps_at_once`` steps, which bounds the plan and what a lost executor
-    costs.
+    ranks are saved after every step, which bounds the plan and what a lost executor costs.
     """
-    ids = users.select("user_id").distinct()
-    pairs = friend_links(users)
-    out = pairs.groupBy("user_id").agg(F.count("*").alias("n_links"))
-    named = pairs.groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("named_by"))
-    links = stage(pairs.join(out, "user_id"))
-    ranks = stage(ids.join(out, "user_id", "left").join(named, "user_id", "left").select(
-        "user_id", "n_links", F.coalesce("named_by", F.lit(0)).cast("long").alias("named_by"),
-        F.lit(1.0).alias("influence")))
-    n = ranks.count()
+    numbered = stage(users.select("user_id").distinct().select(
+        "user_id", F.monotonically_increasing_id().alias("id")))
+    friends = numbered.select(F.col("user_id").alias("friend_id"), F.col("id").alias("friend"))
+    links = stage(friend_links(users).join(numbered, "user_id").join(friends, "friend_id")
+                  .groupBy("id").agg(F.collect_list("friend").alias("friends")))
+    ranks = stage(numbered.join(links.select("id", F.lit(False).alias("alone")), "id", "left").select(
+        "id", F.coalesce("alone", F.lit(True)).alias("alone"), F.lit(1.0).alias("influence")))
+    alone = F.coalesce(F.sum(F.when(F.col("alone"), F.col("influence"))), F.lit(0.0))
+    n, unshared = ranks.agg(F.count("*"), alone).first()
     moved = float("inf") if n else 0.0
     while moved > tolerance:
-        for _ in range(steps_at_once):
-            before = ranks
-            ranks = _step(before, links, n, damping)
-        ranks = stage(ranks)
-        moved = ranks.agg(F.max(F.abs(F.col("influence") / F.col("previous") - 1))).first()[0]
-    return ranks.select("user_id", "named_by", "influence")
-
-
-def _step(ranks: DataFrame, links: DataFrame, n: int, damping: float) -> DataFrame:
-    spread = ranks.where("n_links is null").agg(
-        F.coalesce(F.sum("influence"), F.lit(0.0)) / n).scalar()
-    shares = (links.join(ranks.select("user_id", "influence"), "user_id")
-              .groupBy(F.col("friend_id").alias("user_id"))
-              .agg(F.sum(F.col("influence") / F.col("n_links")).alias("received")))
-    return ranks.join(shares, "user_id", "left").select(
-        "user_id", "n_links", "named_by", F.col("influence").alias("previous"),
+        ranks = stage(_step(ranks, links, unshared / n, damping))
+        moved, unshared = ranks.agg(
+            F.max(F.abs(F.col("influence") / F.col("previous") - 1)), alone).first()
+    named = links.select(F.explode("friends").alias("id")).groupBy("id").agg(F.count("*").alias("named_by"))
+    return numbered.join(ranks, "id").join(named, "id", "left").select(
+        "user_id", F.coalesce("named_by", F.lit(0)).cast("long").alias("named_by"), "influence")
+
+
+def _step(ranks: DataFrame, links: DataFrame, spread: float, damping: float) -> DataFrame:
+    shares = (links.join(ranks.select("id", "influence"), "id")
+              .select(F.explode("friends").alias("id"), (F.col("influence") / F.size("friends")).alias("share"))
+              .groupBy("id").agg(F.sum("share").alias("received")))
+    return ranks.join(shares, "id", "left").select(
+        "id", "alone", F.col("influence").alias("previous"),
         (1 - damping + damping * (F.coalesce("received", F.lit(0.0)) + spread)).alias("influence"))

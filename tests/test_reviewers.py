@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans import activity, jobs, network, prepare, reach, star_schema, text_sentiment
+from revlens.session import stage
 from revlens.sources.exports import Exports
 from tests.conftest import rows_of
 
@@ -94,6 +95,14 @@ def test_influence_without_users_or_links(spark):
     assert {r["influence"] for r in network.reviewer_influence(alone).collect()} == {1.0}
 
 
+def test_influence_steps_move_numbers_instead_of_ids(spark, small, monkeypatch):
+    saved = []
+    monkeypatch.setattr(network, "stage", lambda df: saved.append(df.schema) or stage(df))
+    network.reviewer_influence(Exports(spark, small).users)
+    assert len(saved) > 5
+    assert sum("string" in schema.simpleString() for schema in saved) == 1
+
+
 def test_texts_tell_positive_reviews_from_negative_ones(spark, small):
     rows = jobs.learn_review_sentiment_job(spark, small, start="2019-06-01").collect()
     right = {True: [], False: []}
