@@ -116,6 +116,18 @@ def test_texts_tell_positive_reviews_from_negative_ones(spark, small):
     assert sum(sum(r) / len(r) for r in right.values()) / 2 > 0.8
 
 
+def test_learning_turns_each_text_into_features_once(spark, small):
+    turned = spark.sparkContext.accumulator(0)
+
+    def phrases(text):
+        turned.add(1)
+        return text.lower().split()
+
+    reviews = Exports(spark, small).reviews.where("text <> '' and stars <> 3")
+    text_sentiment.learn_sentiment(reviews.select("stars", F.udf(phrases, "array<string>")("text").alias("phrases")))
+    assert turned.value == reviews.count()
+
+
 def test_phrases_stay_within_sentences(spark):
     row = spark.createDataFrame([("Not good. Very bad!",)], "t string").select(
         text_sentiment._phrases(F.col("t"), 2).alias("p")).first()
