@@ -216,3 +216,13 @@ def test_chunk_merge_reproduces_lexicon_chunks(spark, small):
                         tags, annotate.text_stages(ex.reviews).tokens).collect())
     direct = sorted(tuple(r) for r in annotate.aspect_chunks(ex.reviews, ex.lexicon).collect())
     assert merged == direct
+
+
+def test_equal_vectors_stand_together(spark):
+    # Made up for this test.
+    toks = spark.createDataFrame([("r", 0, i, w) for i, w in enumerate(["b", "A", "b", "a", "B", "a"])],
+                                 "review_id string, sentence_index int, token_index int, token string")
+    vectors = spark.createDataFrame([("a", [1.0]), ("b", [2.0])], "word string, vector array<float>")
+    found = [r["vector"][0] for r in text.token_vectors(toks, vectors, dim=1).collect()]
+    assert sorted(found) == [1.0] * 3 + [2.0] * 3
+    assert sum(one != other for one, other in zip(found, found[1:])) == 1
