@@ -31,10 +31,11 @@ def annotate_new_reviews(spark: SparkSession, source: str, lexicon: DataFrame, t
                          checkpoint: str) -> None:
     """One run: annotate reviews not seen before and append their annotations."""
     use_disk_state(spark)
-    fresh = review_stream(spark, source).dropDuplicates(["review_id"])
+    fresh = (review_stream(spark, source).select("review_id", "business_id", "text")
+             .dropDuplicates(["review_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(annotate.annotate(batch, lexicon), target, batch_id)
+        write_batch(annotate.annotate(batch, lexicon, distinct=True), target, batch_id)
 
     run_available(fresh, handle, checkpoint)
 

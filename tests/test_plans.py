@@ -4,7 +4,7 @@ work needs one, and time ranges that reach the Parquet scan."""
 import pytest
 
 from revlens.functions import year_range
-from revlens.plans import activity, jobs
+from revlens.plans import activity, annotate, jobs
 from revlens.sources.exports import Exports
 
 JOBS = [jobs.category_ratings_job, jobs.year_over_year_job, jobs.hourly_activity_job,
@@ -47,6 +47,11 @@ def test_text_is_split_and_tagged_within_its_row(spark, small, job):
     assert "Window" not in plan and "collect_list" not in plan
 
 
+def test_reviews_known_to_be_distinct_stay_where_they_are(spark, small):
+    ex = Exports(spark, small)
+    assert "Exchange" not in plan_of(annotate.annotate(ex.reviews, ex.lexicon, distinct=True))
+
+
 def test_year_range_reaches_the_scan(spark, small, tmp_path):
     ex = Exports(spark, small)
     from revlens.plans import prepare
