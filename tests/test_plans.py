@@ -52,6 +52,14 @@ def test_reviews_known_to_be_distinct_stay_where_they_are(spark, small):
     assert "Exchange" not in plan_of(annotate.annotate(ex.reviews, ex.lexicon, distinct=True))
 
 
+def test_places_in_the_text_are_worked_out_only_where_needed(spark, small):
+    ex = Exports(spark, small)
+    summed_lengths = "LOG2"
+    assert summed_lengths in plan_of(annotate.aspect_chunks(ex.reviews, ex.lexicon))
+    for made in (annotate.annotate, annotate.tag_aspects):
+        assert summed_lengths not in plan_of(made(ex.reviews, ex.lexicon))
+
+
 def test_year_range_reaches_the_scan(spark, small, tmp_path):
     ex = Exports(spark, small)
     from revlens.plans import prepare
